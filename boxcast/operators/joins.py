@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,25 +23,26 @@ def pair_sides(
     df: DataFrame,
     id_cols: Sequence[str] = ("gameid", "date", "season", "home", "away"),
     side_col: str = "team",
+    complete_only: bool = True,
 ) -> DataFrame:
     """One row per game: the home row's columns prefixed home_, the away row's away_.
 
     A row is the home side when ``team = home`` and the away side when
-    ``team = away``. Id columns are join keys (a missing date matches a missing
-    date, as both rows describe the same game); all other columns are
-    prefixed. The input must have at most one home and one away row per game.
+    ``team = away``; the two rows must agree on the id columns (a missing date
+    agrees with a missing date). With ``complete_only`` only games with exactly
+    two rows are paired. The pairing is an aggregation per game rather than a
+    self-join: one shuffle by gameid serves the row count and the pairing,
+    and a game with more than one home or away row is left out instead of
+    multiplying rows.
     """
     ids = list(id_cols)
     others = [c for c in df.columns if c not in ids]
-    home = df.filter(F.col(side_col) == F.col("home")).select(
-        *ids, *[F.col(f"`{c}`").alias(f"home_{c}") for c in others]
-    )
-    away = df.filter(F.col(side_col) == F.col("away")).select(
-        *[F.col(c).alias(f"__a_{c}") for c in ids], *[F.col(f"`{c}`").alias(f"away_{c}") for c in others]
-    )
-    cond = None
-    for c in ids:
-        e = home[c].eqNullSafe(away[f"__a_{c}"]) if c == "date" else home[c] == away[f"__a_{c}"]
-        cond = e if cond is None else cond & e
-    joined = home.join(away, cond, "inner")
-    return joined.drop(*[f"__a_{c}" for c in ids])
+    if complete_only:
+        df = df.withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy("gameid"))).filter(F.col("__rows") == 2)
+    is_home = F.col(side_col) == F.col("home")
+    is_away = F.col(side_col) == F.col("away")
+    aggs = [F.count_if(is_home).alias("__h"), F.count_if(is_away).alias("__a")]
+    aggs += [F.first(F.when(is_home, F.col(f"`{c}`")), ignorenulls=True).alias(f"home_{c}") for c in others]
+    aggs += [F.first(F.when(is_away, F.col(f"`{c}`")), ignorenulls=True).alias(f"away_{c}") for c in others]
+    paired = df.groupBy(*ids).agg(*aggs).filter((F.col("__h") == 1) & (F.col("__a") == 1))
+    return paired.drop("__h", "__a")

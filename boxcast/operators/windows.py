@@ -70,14 +70,19 @@ def with_history_windows(
     ``w`` is ordered chronologically within the entity; ``build`` must only use
     frames reaching at most ``reach`` rows back (for example
     ``w.rowsBetween(-reach, -1)`` or ``F.lag(c, k)`` with ``k <= reach``).
+
+    The input is shuffled once by (entity, bucket); both the tail search and
+    the final window read that same exchange, so upstream work is not
+    recomputed.
     """
     ent = _as_list(entity)
     order = time_order(date_col, tiebreak)
     bucket = month_bucket(date_col) if bucket is None else bucket
-    base = df.withColumn(BUCKET, bucket).withColumn(HALO, F.lit(False))
+    base = df.withColumn(BUCKET, bucket)
     if reach > 0:
         last_first = Window.partitionBy(*ent, BUCKET).orderBy(*_reverse(order, date_col, tiebreak))
-        tail = base.withColumn("__k", F.row_number().over(last_first)).filter(F.col("__k") <= reach).drop("__k")
+        ranked = base.withColumn("__k", F.row_number().over(last_first))
+        tail = ranked.filter(F.col("__k") <= reach).drop("__k")
         # Position of each tail row among all tails of its entity (a small table).
         tail = tail.withColumn("__pos", F.row_number().over(Window.partitionBy(*ent).orderBy(F.col(BUCKET), *order)))
         starts = tail.groupBy(*ent, BUCKET).agg(F.min("__pos").alias("__start"))
@@ -91,9 +96,14 @@ def with_history_windows(
             cand.join(starts, cond, "inner")
             .withColumn(BUCKET, F.col("__target"))
             .withColumn(HALO, F.lit(True))
-            .select(*base.columns)
+            .select(*base.columns, HALO)
         )
-        base = base.unionByName(halo)
+        # Keep the ranking window on the main branch (row numbers are >= 1) so the
+        # shuffled input is shared with the tail branch instead of recomputed.
+        main = ranked.filter(F.col("__k") >= 1).drop("__k").withColumn(HALO, F.lit(False))
+        base = main.unionByName(halo)
+    else:
+        base = base.withColumn(HALO, F.lit(False))
     w = Window.partitionBy(*ent, BUCKET).orderBy(*order)
     out = base.withColumns(build(w))
     return out.filter(~F.col(HALO)).drop(BUCKET, HALO)
@@ -109,18 +119,27 @@ def with_running_means(
 ) -> DataFrame:
     """Add ``out = mean of all earlier non-null values of src`` per entity.
 
-    ``columns`` maps output name to source column. Per-bucket sums and counts
-    are pre-aggregated, prefix-summed over buckets in a small table and
-    joined back as offsets, so no task holds a whole entity.
+    Within-bucket running sums and counts come from one window pass; bucket
+    totals are read from that same pass, prefix-summed over buckets in a
+    small table and joined back as offsets, so no task holds a whole entity.
     """
     ent = _as_list(entity)
     order = time_order(date_col, tiebreak)
     bucket = month_bucket(date_col) if bucket is None else bucket
-    base = df.withColumn(BUCKET, bucket)
     srcs = sorted(set(columns.values()))
-    parts = base.groupBy(*ent, BUCKET).agg(
-        *[F.sum(F.col(s).cast("double")).alias(f"__ps_{s}") for s in srcs],
-        *[F.count(F.col(s)).alias(f"__pc_{s}") for s in srcs],
+    w_before = Window.partitionBy(*ent, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(*ent, BUCKET)
+    ranked = df.withColumn(BUCKET, bucket).withColumns(
+        {
+            **{f"__ws_{s}": F.sum(F.col(s).cast("double")).over(w_before) for s in srcs},
+            **{f"__wc_{s}": F.count(F.col(s)).over(w_before) for s in srcs},
+            **{f"__ts_{s}": F.sum(F.col(s).cast("double")).over(w_all) for s in srcs},
+            **{f"__tc_{s}": F.count(F.col(s)).over(w_all) for s in srcs},
+        }
+    )
+    parts = ranked.groupBy(*ent, BUCKET).agg(
+        *[F.first(f"__ts_{s}").alias(f"__ps_{s}") for s in srcs],
+        *[F.first(f"__tc_{s}").alias(f"__pc_{s}") for s in srcs],
     )
     before = Window.partitionBy(*ent).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(
@@ -129,19 +148,17 @@ def with_running_means(
         *[F.coalesce(F.sum(f"__ps_{s}").over(before), F.lit(0.0)).alias(f"__os_{s}") for s in srcs],
         *[F.coalesce(F.sum(f"__pc_{s}").over(before), F.lit(0)).alias(f"__oc_{s}") for s in srcs],
     )
-    cond = base[BUCKET] == offsets["__ob"]
+    cond = ranked[BUCKET] == offsets["__ob"]
     for k in ent:
-        cond = cond & base[k].eqNullSafe(offsets[f"__o_{k}"])
-    joined = base.join(offsets, cond, "left")
-    w = Window.partitionBy(*ent, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        cond = cond & ranked[k].eqNullSafe(offsets[f"__o_{k}"])
+    joined = ranked.join(offsets, cond, "left")
     exprs = {}
     for out, s in columns.items():
-        total = F.col(f"__os_{s}") + F.coalesce(F.sum(F.col(s).cast("double")).over(w), F.lit(0.0))
-        n = F.col(f"__oc_{s}") + F.count(F.col(s)).over(w)
+        total = F.col(f"__os_{s}") + F.coalesce(F.col(f"__ws_{s}"), F.lit(0.0))
+        n = F.col(f"__oc_{s}") + F.col(f"__wc_{s}")
         exprs[out] = F.when(n > 0, total / n)
-    out_df = joined.withColumns(exprs)
-    drop = [BUCKET, "__ob"] + [f"__o_{k}" for k in ent] + [f"__os_{s}" for s in srcs] + [f"__oc_{s}" for s in srcs]
-    return out_df.drop(*drop)
+    helper = [c for c in joined.columns if c.startswith("__")]
+    return joined.withColumns(exprs).drop(*helper)
 
 
 def with_running_number(
@@ -156,20 +173,22 @@ def with_running_number(
     ent = _as_list(entity)
     order = time_order(date_col, tiebreak)
     bucket = month_bucket(date_col) if bucket is None else bucket
-    base = df.withColumn(BUCKET, bucket)
-    counts = base.groupBy(*ent, BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy(*ent, BUCKET).orderBy(*order)
+    ranked = df.withColumn(BUCKET, bucket).withColumns(
+        {"__rn": F.row_number().over(w), "__bn": F.count(F.lit(1)).over(Window.partitionBy(*ent, BUCKET))}
+    )
+    counts = ranked.groupBy(*ent, BUCKET).agg(F.first("__bn").alias("__n"))
     before = Window.partitionBy(*ent).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *[F.col(k).alias(f"__o_{k}") for k in ent],
         F.col(BUCKET).alias("__ob"),
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
     )
-    cond = base[BUCKET] == offsets["__ob"]
+    cond = ranked[BUCKET] == offsets["__ob"]
     for k in ent:
-        cond = cond & base[k].eqNullSafe(offsets[f"__o_{k}"])
-    w = Window.partitionBy(*ent, BUCKET).orderBy(*order)
-    res = base.join(offsets, cond, "left").withColumn(out, (F.col("__off") + F.row_number().over(w)).cast("int"))
-    return res.drop(BUCKET, "__ob", "__off", *[f"__o_{k}" for k in ent])
+        cond = cond & ranked[k].eqNullSafe(offsets[f"__o_{k}"])
+    res = ranked.join(offsets, cond, "left").withColumn(out, (F.col("__off") + F.col("__rn")).cast("int"))
+    return res.drop(BUCKET, "__ob", "__off", "__rn", "__bn", *[f"__o_{k}" for k in ent])
 
 
 def rolling_columns(

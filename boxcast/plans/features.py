@@ -10,7 +10,7 @@ for rest but, having no opponent, not for form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxcast.functions.parsing import null_non_finite
@@ -53,20 +53,26 @@ def add_rest_features(df: DataFrame, entity: str = "team") -> DataFrame:
     return with_history_windows(df, entity, build, reach=1)
 
 
-def add_opponent_stats(df: DataFrame) -> DataFrame:
+def add_opponent_stats(df: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """Attach the other side's team, points and possessions from the same game.
 
-    Inner self-join on gameid keeping pairs of different teams: a one-sided
-    game disappears and a game with three teams yields six rows. The join key
-    is the game, so a team that plays many games does not skew it.
+    Every row is paired with each row of the same game that has a different
+    team (the semantics of an inner self-join on gameid): a one-sided game
+    disappears and a game with three teams yields six rows. It runs as one
+    window over gameid (a game has two or three rows) instead of a self-join,
+    so the input is computed and shuffled once and no team can skew it.
+    ``extra`` maps further opponent columns to their source columns.
     """
-    opp = df.select(
-        F.col("gameid").alias("__og"),
-        F.col("team").alias("opp_team"),
-        F.col("pts").alias("opp_pts"),
-        F.col("possessions").alias("opp_possessions"),
+    fields = {"opp_team": "team", "opp_pts": "pts", "opp_possessions": "possessions", **(extra or {})}
+    same_game = F.collect_list(F.struct(*[F.col(src).alias(out) for out, src in fields.items()])).over(
+        Window.partitionBy("gameid")
     )
-    return df.join(opp, (F.col("gameid") == F.col("__og")) & (F.col("team") != F.col("opp_team")), "inner").drop("__og")
+    paired = (
+        df.withColumn("__game", same_game)
+        .withColumn("__opp", F.explode("__game"))
+        .filter(F.col("team") != F.col("__opp.opp_team"))
+    )
+    return paired.select(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"__opp.{out}").alias(out) for out in fields])
 
 
 def add_ratings(df: DataFrame) -> DataFrame:
@@ -120,15 +126,7 @@ def extended_team_features(team_master: DataFrame) -> DataFrame:
     )
     df = add_rest_features(df)
     df = df.withColumn("rest_days", F.col("days_since_last_game"))
-    opp = df.select(
-        F.col("gameid").alias("__og"),
-        F.col("team").alias("opp_team"),
-        F.col("pts").alias("opp_pts"),
-        F.col("possessions").alias("opp_possessions"),
-        F.col("efg_pct").alias("opp_efg_pct"),
-        F.col("ts_pct_proxy").alias("opp_ts_pct"),
-    )
-    df = df.join(opp, (F.col("gameid") == F.col("__og")) & (F.col("team") != F.col("opp_team")), "inner").drop("__og")
+    df = add_opponent_stats(df, {"opp_efg_pct": "efg_pct", "opp_ts_pct": "ts_pct_proxy"})
     df = add_ratings(df)
     stats = TEAM_ROLLING_STATS + ["plus_minus", "fg_pct_calc", "efg_pct", "ts_pct_proxy", "opp_efg_pct", "opp_ts_pct"]
     stats += ["win"] if "win" in df.columns else []

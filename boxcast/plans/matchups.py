@@ -57,7 +57,7 @@ def add_side_differences(df: DataFrame, exclude: set[str]) -> DataFrame:
 
 def _paired(team_features: DataFrame, keep_exact) -> DataFrame:
     safe = team_features.select(*[F.col(f"`{c}`") for c in history_columns(team_features, keep_exact)])
-    return pair_sides(complete_games(safe), MATCHUP_IDS)
+    return pair_sides(safe, MATCHUP_IDS)
 
 
 def win_matchups(team_features: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def score_matchups(team_features: DataFrame) -> DataFrame:
     num = _numeric(team_features)
     feats = [c for c in team_features.columns if c in num and ("_roll_" in c or c in SIDE_EXTRAS)]
     safe = team_features.select("gameid", "date", "season", "team", "home", "away", "pts", *feats)
-    m = pair_sides(complete_games(safe), MATCHUP_IDS)
+    m = pair_sides(safe, MATCHUP_IDS)
     cols = set(m.columns)
     extra = {}
     for out, a, b in INTERACTIONS:
