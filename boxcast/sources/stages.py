@@ -43,3 +43,22 @@ def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataF
         build().write.mode("overwrite").parquet(path)
         _WRITTEN[key] = path
     return spark.read.parquet(path)
+
+
+def artifact(spark: SparkSession, folder: str, name: str, build: Callable[[str], None], refresh: bool = False) -> str:
+    """Folder of the artifact ``name`` (saved models, prediction tables) derived from ``folder``.
+
+    ``build(path)`` writes the artifact under ``path`` the first time it is
+    asked for; later calls in the same process reuse it. Requires an output
+    root, since artifacts must live on storage every executor can reach.
+    """
+    root = _root(spark)
+    if root is None:
+        raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
+    key = (root, folder.rstrip("/"), "artifact:" + name)
+    path = _WRITTEN.get(key)
+    if path is None or refresh:
+        path = f"{root}/artifacts/{name}-{uuid.uuid4().hex[:12]}"
+        build(path)
+        _WRITTEN[key] = path
+    return path
