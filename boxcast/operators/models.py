@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from boxcast.operators.preprocess import Preprocessor, balanced_weights
 
 SEED = 42
+# Training rows per partition of the persisted training matrix.
+ROWS_PER_PARTITION = 200_000
 FEATURES = "__features"
 WEIGHT = "__weight"
 
@@ -58,12 +60,15 @@ class ModelSpec:
     balanced: bool = False
 
 
+def _weight(balanced: bool) -> dict:
+    return {"weightCol": WEIGHT} if balanced else {}
+
+
 def logistic(name: str = "logistic_regression", C: float = 1.0, max_iter: int = 2000, balanced: bool = False) -> ModelSpec:
     def build(s: TrainStats, label: str):
         return LogisticRegression(
             featuresCol=FEATURES, labelCol=label, regParam=1.0 / (C * s.weight_total), elasticNetParam=0.0,
-            standardization=False, maxIter=max_iter, tol=1e-8, family="binomial",
-            weightCol=WEIGHT if balanced else None,
+            standardization=False, maxIter=max_iter, tol=1e-6, family="binomial", **_weight(balanced),
         )
 
     return ModelSpec(name, "classification", build, balanced)
@@ -76,8 +81,8 @@ def forest_classifier(
     def build(s: TrainStats, label: str):
         return RandomForestClassifier(
             featuresCol=FEATURES, labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf,
-            featureSubsetStrategy="sqrt", seed=SEED, maxBins=max_bins, weightCol=WEIGHT if balanced else None,
-            maxMemoryInMB=512, cacheNodeIds=True,
+            featureSubsetStrategy="sqrt", seed=SEED, maxBins=max_bins, maxMemoryInMB=512, cacheNodeIds=True,
+            **_weight(balanced),
         )
 
     return ModelSpec(name, "classification", build, balanced)
@@ -210,7 +215,11 @@ def fit_model(
     """Fit preprocessing (unless given) and the model on ``train``.
 
     Rows without a label are left out. The preprocessed training matrix is
-    persisted for the iterations of the fit and released afterwards.
+    spread over about one partition per ``ROWS_PER_PARTITION`` rows (at most
+    four per core), so iterative fits neither pay for hundreds of nearly empty
+    tasks on small tables nor overload tasks on large ones, and is persisted
+    for the iterations of the fit and released afterwards. Callers that fit
+    several models on one split should persist it themselves.
     """
     rows = train.filter(F.col(label).isNotNull())
     if spec.task == "classification":
@@ -224,7 +233,9 @@ def fit_model(
     stats = train_stats(x, label, WEIGHT if spec.balanced else None)
     assembler = VectorAssembler(inputCols=pre.features, outputCol=FEATURES, handleInvalid="keep")
     estimator = spec.build(stats, label)
-    x = x.persist()
+    cores = x.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(4 * cores, -(-stats.rows // ROWS_PER_PARTITION)))
+    x = x.repartition(parts).persist()
     try:
         pipeline = Pipeline(stages=[assembler, estimator]).fit(x)
     finally:

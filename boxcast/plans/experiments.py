@@ -88,10 +88,10 @@ def win_benchmark_artifacts(spark: SparkSession, folder: str) -> str:
 
     def build(path: str) -> None:
         wm = catalog.win_matchups(spark, folder)
-        train, test = _train_test(S.fraction_split(wm))
+        train, test = _train_test(S.fraction_split(wm).persist())
         drops = set(correlated_drops(train, prune_candidates(wm)))
         feats = [c for c in win_features(wm) if c not in drops]
-        labelled = train.filter(F.col("home_win").isNotNull())
+        labelled = train.filter(F.col("home_win").isNotNull()).persist()
         pre = Preprocessor.fit(labelled, feats, drop_constant=True, scale=True)
         fitted = run_parallel([lambda s=s: ML.fit_model(s, labelled, feats, "home_win", pre=pre) for s in WIN_BENCHMARK_MODELS])
         for m in fitted:
@@ -165,7 +165,7 @@ def model_calibration(spark: SparkSession, folder: str) -> DataFrame:
 def score_benchmark_artifacts(spark: SparkSession, folder: str) -> str:
     def build(path: str) -> None:
         sm = catalog.score_matchups(spark, folder)
-        train, test = _train_test(S.fraction_split(sm))
+        train, test = _train_test(S.fraction_split(sm).persist())
         feats = score_features(sm)
         drops = set(correlated_drops(train, feats))
         feats = [c for c in feats if c not in drops]
@@ -233,7 +233,7 @@ def player_benchmark_artifacts(spark: SparkSession, folder: str) -> str:
     def build(path: str) -> None:
         pdset = catalog.player_dataset(spark, folder)
         recent = most_recent_n(pdset, PLAYER_RECENT_ROWS)
-        train, test = _train_test(S.fraction_split(recent, tiebreak=("gameid", "playerid")))
+        train, test = _train_test(S.fraction_split(recent, tiebreak=("gameid", "playerid")).persist())
         feats = player_features(pdset)
         pre = Preprocessor.fit(train, feats, scale=True)
         spec = ML.ridge("ridge", alpha=1.0)
@@ -278,7 +278,7 @@ def classification_experiment(
     """Date split, all-null drop, median fill (optional scaling), fit, evaluate: one result row."""
     feats = [c for c in generic_features(df, list(drop_cols) + [target], remove_win_names) if c != target]
     train, test = _train_test(S.date_split(df, split_date))
-    train = train.filter(F.col(target).isNotNull())
+    train = train.filter(F.col(target).isNotNull()).persist()
     empty = empty_features(train, feats)
     m = ML.fit_model(spec, train, feats, target, drop_empty=True, scale=scale)
     if save_path:
@@ -313,7 +313,7 @@ def regression_experiment(
     """As :func:`classification_experiment` for a regressor; every target is excluded from the features."""
     feats = generic_features(df, list(drop_cols) + list(all_targets) + [target], drop_win_names=False)
     train, test = _train_test(S.date_split(df, split_date))
-    train = train.filter(F.col(target).isNotNull())
+    train = train.filter(F.col(target).isNotNull()).persist()
     empty = empty_features(train, feats)
     m = ML.fit_model(spec, train, feats, target, drop_empty=True, scale=scale)
     if save_path:
@@ -368,7 +368,7 @@ def multi_target_experiment(spark: SparkSession, folder: str, split_date: str =
         train, test = _train_test(S.date_split(df, split_date))
         train = train.persist()
         for t in targets:
-            labelled = train.filter(F.col(t).isNotNull())
+            labelled = train.filter(F.col(t).isNotNull()).persist()
             pre = Preprocessor.fit(labelled, feats, scale=True)
             for spec in models:
                 rows = labelled
@@ -399,7 +399,7 @@ def walk_forward_backtest(spark: SparkSession, folder: str, min_train_seasons: i
 
     def one(season: int) -> DataFrame:
         fold = folds.filter(F.col("test_season") == season)
-        train = fold.filter((F.col("role") == "train") & F.col("home_win").isNotNull())
+        train = fold.filter((F.col("role") == "train") & F.col("home_win").isNotNull()).persist()
         m = ML.fit_model(spec, train, feats, "home_win", drop_empty=True, scale=True)
         test = fold.filter((F.col("role") == "test") & F.col("home_win").isNotNull())
         return m.score(test, ["gameid", "home_win"]).withColumn("test_season", F.lit(season))
@@ -425,7 +425,7 @@ def win_model_comparison(spark: SparkSession, folder: str, split_date: str = S.D
     ]
     wm = catalog.win_matchups(spark, folder)
     train, test = _train_test(S.date_split(wm, split_date))
-    train = train.filter(F.col("home_win").isNotNull())
+    train = train.filter(F.col("home_win").isNotNull()).persist()
     feats = history_features(wm)
     pre = Preprocessor.fit(train, feats, scale=False)
     fitted = run_parallel([lambda s=s: ML.fit_model(s, train, feats, "home_win", pre=pre) for s in specs])
