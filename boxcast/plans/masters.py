@@ -95,3 +95,35 @@ def write_master(df: DataFrame, path: str) -> DataFrame:
     """Write a master table, replacing earlier output, and return it re-read."""
     write_table(df, path)
     return df.sparkSession.read.parquet(path) if path.endswith(".parquet") else df
+
+
+# The team master in standard SQL over the raw ``team_box`` table: the same
+# parsing rules as the Spark job, then exact-duplicate removal. Used to check
+# the job against an independent engine.
+_DATE_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?') "
+    "THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+_MINUTES_SQL = (
+    "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+    "THEN CAST(trim({c}) AS DOUBLE) ELSE 0.0 END"
+)
+_STATS_SQL = (
+    "pts, fgm, fga, fgpct, fg3m AS \"3pm\", fg3a AS \"3pa\", fg3pct AS \"3ppct\", ftm, fta, ftpct, "
+    "oreb, dreb, reb, ast, tov, stl, blk, pf, plus_minus"
+)
+TEAM_MASTER_SQL = (
+    "SELECT DISTINCT gameid, " + _DATE_SQL.format(c="date") + " AS date, season, team, home, away, win, "
+    + _MINUTES_SQL.format(c="min") + " AS min, " + _STATS_SQL + " FROM team_box"
+)
+
+# The player master in standard SQL over the raw ``player_box`` and ``player_bio``
+# tables: parsed rows left-joined to every bio record of the same exact name.
+PLAYER_MASTER_SQL = (
+    "SELECT DISTINCT p.gameid, p.playerid, " + _DATE_SQL.format(c="p.date") + " AS date, p.player, p.team, "
+    "p.home, p.away, " + _MINUTES_SQL.format(c="p.min") + " AS min, "
+    + ", ".join("p." + s.strip() for s in _STATS_SQL.split(","))
+    + ", b.\"From\" AS career_start_year, b.\"To\" AS career_end_year, b.Pos AS position, b.Ht AS height, "
+    "b.Wt AS weight, b.BirthDate AS birth_date, b.Colleges AS college "
+    "FROM player_box p LEFT JOIN player_bio b ON p.player = b.PlayerName"
+)
