@@ -1,0 +1,5 @@
+"""Streaming versions of the request-answering jobs."""
+
+from boxcast.streaming.forecasts import forecast_request_stream, start_forecast_stream
+
+__all__ = ["forecast_request_stream", "start_forecast_stream"]
