@@ -1,7 +1,7 @@
 """Answer matchup forecast requests as they arrive, with Structured Streaming.
 
-The forecast page answers one request at a time; here requests land as
-files (or any streaming source) and each micro-batch is answered by the same
+An interactive forecast answers one request at a time; here requests land
+as files (or any streaming source) and each micro-batch is answered by the same
 plan as the batch job: a stream-static left join of the requests to the
 small per-pair, per-home and per-away "latest game" tables, then the
 rule-based probability of the chosen game. The join is stateless, so no
