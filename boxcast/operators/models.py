@@ -117,7 +117,7 @@ def elastic_net(name: str = "elastic_net", alpha: float = 0.1, l1_ratio: float =
         enet = alpha * l1_ratio / reg if reg > 0 else 0.0
         return LinearRegression(
             featuresCol=FEATURES, labelCol=label, regParam=reg, elasticNetParam=enet, standardization=False,
-            maxIter=1000, tol=1e-9,
+            maxIter=1000, tol=1e-6,
         )
 
     return ModelSpec(name, "regression", build)

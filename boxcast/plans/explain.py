@@ -132,9 +132,16 @@ def permutation_importance(
         donors = d if donors is None else donors.join(d, "__pos")
     wide = rows.join(donors, "__pos").select(key, label, "__x", F.array(*[f"__d{r}" for r in range(repeats)]).alias("__d"))
     variants = F.explode(F.array(*[F.struct(F.lit(r).alias("r"), F.lit(j).alias("f")) for r in range(repeats) for j in range(len(feats))]))
+    # Swap one element with slices and concatenation (compiled expressions, no per-element lambda).
+    n = len(feats)
+    f, r = F.col("__v.f"), F.col("__v.r")
+    swapped = F.concat(
+        F.slice("__x", F.lit(1), f),
+        F.array(F.col("__d")[r][f]),
+        F.slice("__x", f + 2, F.lit(n) - f - 1),
+    )
     perm = wide.select(key, label, "__x", "__d", variants.alias("__v")).select(
-        key, label, F.col("__v.r").alias("r"), F.col("__v.f").alias("f"),
-        F.transform("__x", lambda v, j: F.when(j == F.col("__v.f"), F.col("__d")[F.col("__v.r")][j]).otherwise(v)).alias("__p"),
+        key, label, r.alias("r"), f.alias("f"), swapped.alias("__p"),
     )
     stage = model.model_stage()
     scored = stage.transform(perm.withColumn(ML.FEATURES, array_to_vector("__p")))

@@ -37,3 +37,22 @@ def test_mean_abs_attribution_ranks(spark):
                                  "gameid long, feature string, attribution double")
     got = [(r["rank"], r["feature"], r["mean_abs_attribution"]) for r in mean_abs_attribution(attr, 5).orderBy("rank").collect()]
     assert got == [(1, "a", 1.0), (2, "b", 0.5)]
+
+
+def test_permutation_importance_ignored_feature_is_zero(spark):
+    import numpy as np
+
+    from boxcast.operators import models as ML
+    from boxcast.plans.explain import permutation_importance
+
+    rng = np.random.default_rng(1)
+    a = rng.normal(size=300)
+    rows = [(i, float(a[i]), float(rng.normal()), int(a[i] + 0.3 * rng.normal() > 0)) for i in range(300)]
+    df = spark.createDataFrame(rows, "gameid long, a double, b double, y int")
+    model = ML.fit_model(ML.boosted_classifier("gb", trees=3, depth=1), df, ["a", "b"], "y", scale=True)
+    used = model.model_stage().featureImportances.toArray()
+    got = {r["feature"]: r for r in permutation_importance(model, df, "y", repeats=3).collect()}
+    assert set(got) == {"a", "b"}
+    assert got["a"]["importance_mean"] > 0.1
+    if used[1] == 0.0:
+        assert got["b"]["importance_mean"] == 0.0 and got["b"]["importance_std"] == 0.0
