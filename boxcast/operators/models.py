@@ -33,10 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxcast.operators.preprocess import Preprocessor, balanced_weights
+from boxcast.session import checkpoint_dir
 
 SEED = 42
-# Training rows per partition of the persisted training matrix.
-ROWS_PER_PARTITION = 200_000
+# Training rows per partition: linear fits are cheap per row and pay per task; tree fits are compute-heavy.
+ROWS_PER_PARTITION = {"linear": 200_000, "trees": 2_000}
 FEATURES = "__features"
 WEIGHT = "__weight"
 
@@ -58,6 +59,7 @@ class ModelSpec:
     task: str  # "classification" or "regression"
     build: Callable[[TrainStats, str], object]
     balanced: bool = False
+    family: str = "trees"  # "linear" or "trees": sets how finely the training rows are spread
 
 
 def _weight(balanced: bool) -> dict:
@@ -71,7 +73,7 @@ def logistic(name: str = "logistic_regression", C: float = 1.0, max_iter: int =
             standardization=False, maxIter=max_iter, tol=1e-6, family="binomial", **_weight(balanced),
         )
 
-    return ModelSpec(name, "classification", build, balanced)
+    return ModelSpec(name, "classification", build, balanced, "linear")
 
 
 def forest_classifier(
@@ -108,7 +110,7 @@ def ridge(name: str = "ridge", alpha: float = 10.0) -> ModelSpec:
             standardization=False,
         )
 
-    return ModelSpec(name, "regression", build)
+    return ModelSpec(name, "regression", build, False, "linear")
 
 
 def elastic_net(name: str = "elastic_net", alpha: float = 0.1, l1_ratio: float = 0.5) -> ModelSpec:
@@ -120,7 +122,7 @@ def elastic_net(name: str = "elastic_net", alpha: float = 0.1, l1_ratio: float =
             maxIter=1000, tol=1e-6,
         )
 
-    return ModelSpec(name, "regression", build)
+    return ModelSpec(name, "regression", build, False, "linear")
 
 
 def forest_regressor(
@@ -215,12 +217,15 @@ def fit_model(
     """Fit preprocessing (unless given) and the model on ``train``.
 
     Rows without a label are left out. The preprocessed training matrix is
-    spread over about one partition per ``ROWS_PER_PARTITION`` rows (at most
-    four per core), so iterative fits neither pay for hundreds of nearly empty
-    tasks on small tables nor overload tasks on large ones, and is persisted
-    for the iterations of the fit and released afterwards. Callers that fit
-    several models on one split should persist it themselves.
+    spread over about one partition per ``ROWS_PER_PARTITION[family]`` rows
+    (at most four per core), so linear fits do not pay for many nearly empty
+    tasks in every iteration while tree fits use every core. The matrix is not
+    persisted here: MLlib caches its own compact form of the rows (feature
+    blocks or binned tree points) for the iterations. Callers that fit several
+    models on one split should persist the split itself.
     """
+    # Tree learners cut the lineage of their node caches every 10 iterations in the shared checkpoint folder.
+    checkpoint_dir(train.sparkSession)
     rows = train.filter(F.col(label).isNotNull())
     if spec.task == "classification":
         rows = rows.withColumn(label, F.col(label).cast("double"))
@@ -234,11 +239,7 @@ def fit_model(
     assembler = VectorAssembler(inputCols=pre.features, outputCol=FEATURES, handleInvalid="keep")
     estimator = spec.build(stats, label)
     cores = x.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(4 * cores, -(-stats.rows // ROWS_PER_PARTITION)))
-    x = x.repartition(parts).persist()
-    try:
-        pipeline = Pipeline(stages=[assembler, estimator]).fit(x)
-    finally:
-        x.unpersist()
+    parts = max(1, min(4 * cores, -(-stats.rows // ROWS_PER_PARTITION[spec.family])))
+    pipeline = Pipeline(stages=[assembler, estimator]).fit(x.repartition(parts))
     meta = {"train_rows": stats.rows}
     return FittedModel(spec.name, spec.task, label, pre, pipeline, meta)
