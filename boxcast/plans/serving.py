@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
@@ -45,28 +45,69 @@ def _valid_pattern(q: pd.Series) -> pd.Series:
     return q.map(ok)
 
 
+# Plain-text searches: letters, digits, blanks, apostrophes and hyphens, at least one trigram long.
+LITERAL_QUERY = r"^[A-Za-z0-9 '\-]{3,}$"
+ASCII_TEXT = r"^[\x00-\x7F]*$"
+
+
+def _trigrams(text: Column) -> Column:
+    """Distinct lower-cased 3-character windows of a text of length 3 or more."""
+    low = F.lower(text)
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(low) - 2), lambda i: F.substring(low, i, 3)))
+
+
 def search_players(lookups: DataFrame, player_master: DataFrame) -> DataFrame:
     """For each search, the distinct non-null player names matching its text, ranked by name.
 
     The text is a case-insensitive regular expression found anywhere in the
     name; an empty text matches every name, and a NULL or invalid pattern
     matches nothing. With a team filter only names seen on that team count
-    (an equi-join on team); without one, the pattern is tested against the
-    distinct name list, which is bounded by the number of players and is
-    broadcast after a size check.
+    (an equi-join on team).
+
+    Without a team filter, plain-text searches (see ``LITERAL_QUERY``) against
+    plain ASCII names are found through a trigram index instead of testing
+    every name: each search joins only the names holding its rarest trigram,
+    which are then checked by case-insensitive containment (for such text
+    exactly what the pattern match does). The remaining searches (patterns,
+    short text) and names (non-ASCII) are tested pairwise against the
+    size-checked, broadcast distinct name list.
     """
     req = lookups.select(
         F.col("REQUEST_ID").alias("request_id"), F.col("QUERY").alias("query"), F.col("TEAM").alias("req_team")
     ).filter(F.col("query").isNotNull())
     req = req.withColumn("__ok", _valid_pattern(F.col("query"))).filter("__ok").drop("__ok")
     req = req.withColumn("__pattern", F.concat(F.lit("(?iu)"), F.col("query")))
+    matches = F.expr("regexp(player, __pattern)")
     names = player_master.select("team", "player").filter(F.col("player").isNotNull()).distinct()
     by_team = req.filter(F.col("req_team").isNotNull()).join(
         names, F.col("req_team") == F.col("team"), "inner"
-    ).filter(F.expr("regexp(player, __pattern)"))
-    all_names = broadcast_if_small(names.select("player").distinct(), NAME_BROADCAST_ROWS)
-    any_team = req.filter(F.col("req_team").isNull()).join(all_names, F.expr("regexp(player, __pattern)"), "inner")
-    hits = by_team.select("request_id", "player").unionByName(any_team.select("request_id", "player")).distinct()
+    ).filter(matches)
+
+    any_team = req.filter(F.col("req_team").isNull())
+    literal = F.col("query").rlike(LITERAL_QUERY)
+    distinct_names = names.select("player").distinct()
+    is_ascii = F.col("player").rlike(ASCII_TEXT)
+    # Trigram index of the ASCII names, and how many names hold each trigram.
+    index = (
+        distinct_names.filter(is_ascii & (F.length("player") >= 3))
+        .select("player", F.explode(_trigrams(F.col("player"))).alias("gram"))
+    )
+    gram_names = index.groupBy("gram").agg(F.count(F.lit(1)).alias("__names"))
+    wanted = any_team.filter(literal).select("request_id", "query", F.explode(_trigrams(F.col("query"))).alias("gram"))
+    rarest = wanted.join(gram_names, "gram", "inner").groupBy("request_id", "query").agg(
+        F.min_by("gram", "__names").alias("gram")
+    )
+    by_index = rarest.join(index, "gram", "inner").filter(F.instr(F.lower("player"), F.lower("query")) > 0)
+
+    other_names = broadcast_if_small(distinct_names.filter(~is_ascii), NAME_BROADCAST_ROWS)
+    all_names = broadcast_if_small(distinct_names, NAME_BROADCAST_ROWS)
+    literal_rest = any_team.filter(literal).join(other_names, matches, "inner")
+    patterns = any_team.filter(~literal).join(all_names, matches, "inner")
+
+    hits = by_team.select("request_id", "player")
+    for part in (by_index, literal_rest, patterns):
+        hits = hits.unionByName(part.select("request_id", "player"))
+    hits = hits.distinct()
     w = Window.partitionBy("request_id").orderBy("player")
     return hits.withColumn("name_rank", F.row_number().over(w).cast("int"))
 
