@@ -35,7 +35,7 @@ from boxcast.plans.serving import most_recent_n
 from boxcast.sources.stages import artifact
 
 # Independent fits submitted at once.
-PARALLEL_FITS = 8
+PARALLEL_FITS = 4
 
 # Home-win benchmark models, in the order results list them.
 WIN_BENCHMARK_MODELS = [
