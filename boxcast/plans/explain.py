@@ -122,27 +122,22 @@ def permutation_importance(
     rows = model.pre.transform(df.filter(F.col(label).isNotNull()), [key, label]).select(
         key, label, F.array(*[F.col(f"`{c}`") for c in feats]).alias("__x")
     )
-    rows = with_running_number(rows, [], "__pos", date_col=key, tiebreak=(), bucket=F.shiftright(F.col(key), 16))
-    donors = None
-    for r in range(repeats):
-        h = F.xxhash64(F.lit(seed + r), F.col(key))
-        ranked = rows.select(key, "__x", h.alias("__h"))
-        ranked = with_running_number(ranked, [], "__hpos", date_col="__h", tiebreak=(key,), bucket=F.shiftright(F.col("__h"), 48))
-        d = ranked.select(F.col("__hpos").alias("__pos"), F.col("__x").alias(f"__d{r}"))
-        donors = d if donors is None else donors.join(d, "__pos")
-    wide = rows.join(donors, "__pos").select(key, label, "__x", F.array(*[f"__d{r}" for r in range(repeats)]).alias("__d"))
-    variants = F.explode(F.array(*[F.struct(F.lit(r).alias("r"), F.lit(j).alias("f")) for r in range(repeats) for j in range(len(feats))]))
-    # Swap one element with slices and concatenation (compiled expressions, no per-element lambda).
+    # Every repeat and the base score read these ranked rows, so they are computed once.
+    rows = with_running_number(rows, [], "__pos", date_col=key, tiebreak=(), bucket=F.shiftright(F.col(key), 16)).persist()
+    # All repeats at once: each row's seeded-hash position within its repeat names the row that
+    # takes its values (one ranking pass partitioned by repeat, one join back on position).
+    per_repeat = rows.select(key, "__x", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("r"))
+    per_repeat = per_repeat.withColumn("__h", F.xxhash64(F.lit(seed) + F.col("r"), F.col(key)))
+    ranked = with_running_number(per_repeat, ["r"], "__hpos", date_col="__h", tiebreak=(key,), bucket=F.shiftright(F.col("__h"), 48))
+    donors = ranked.select("r", F.col("__hpos").alias("__pos"), F.col("__x").alias("__dx"))
+    pairs = rows.select(key, label, "__x", "__pos").join(donors, "__pos")
+    # One variant per (repeat, feature), carrying only the donor's value for that feature.
     n = len(feats)
-    f, r = F.col("__v.f"), F.col("__v.r")
-    swapped = F.concat(
-        F.slice("__x", F.lit(1), f),
-        F.array(F.col("__d")[r][f]),
-        F.slice("__x", f + 2, F.lit(n) - f - 1),
-    )
-    perm = wide.select(key, label, "__x", "__d", variants.alias("__v")).select(
-        key, label, r.alias("r"), f.alias("f"), swapped.alias("__p"),
-    )
+    exploded = pairs.select(key, label, "r", "__x", F.posexplode("__dx").alias("f", "__v"))
+    f = F.col("f").cast("int")
+    # Swap one element with slices and concatenation (compiled expressions, no per-element lambda).
+    swapped = F.concat(F.slice("__x", F.lit(1), f), F.array(F.col("__v")), F.slice("__x", f + 2, F.lit(n) - f - 1))
+    perm = exploded.select(key, label, F.col("r").cast("int").alias("r"), f.alias("f"), swapped.alias("__p"))
     stage = model.model_stage()
     scored = stage.transform(perm.withColumn(ML.FEATURES, array_to_vector("__p")))
     probability = vector_to_array(F.col(stage.getProbabilityCol()))[1]
