@@ -8,7 +8,6 @@ table, and avoids re-deriving hundreds of window columns per job.
 
 Tables are remembered per (output root, source folder, name) for the life of
 the Python process; pass ``refresh=True`` after the raw tables change.
-Without an output root configured the lazy DataFrame is returned as is.
 """
 
 from __future__ import annotations
@@ -18,24 +17,14 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxcast.sources.outputs import OUTPUT_CONF
+from boxcast.sources.outputs import output_root
 
 _WRITTEN: dict[tuple[str, str, str], str] = {}
 
 
-def _root(spark: SparkSession) -> str | None:
-    root = spark.conf.get(OUTPUT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    return ckpt.rstrip("/") + "/boxcast" if ckpt else None
-
-
 def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
     """The stage table ``name`` derived from ``folder``, written once and then read back."""
-    root = _root(spark)
-    if root is None:
-        return build()
+    root = output_root(spark)
     key = (root, folder.rstrip("/"), name)
     path = _WRITTEN.get(key)
     if path is None or refresh:
@@ -52,9 +41,7 @@ def artifact(spark: SparkSession, folder: str, name: str, build: Callable[[str],
     asked for; later calls in the same process reuse it. Requires an output
     root, since artifacts must live on storage every executor can reach.
     """
-    root = _root(spark)
-    if root is None:
-        raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
+    root = output_root(spark)
     key = (root, folder.rstrip("/"), "artifact:" + name)
     path = _WRITTEN.get(key)
     if path is None or refresh:
