@@ -120,7 +120,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document, in the order in which training first reaches it; documents not taken last."""
     documents = load(spark, folder, "documents")
     planned = plan_mix(documents.select("doc_id", "source", n_words(F.col("text")).alias("words")), F.col("words"))
-    first = F.coalesce(F.get("mix.positions", F.lit(0)), F.lit(2.0))
+    never = 1 + F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) / 2**20
+    first = F.coalesce(F.get("mix.positions", F.lit(0)), never)
     return (
         planned.select(
             "doc_id",
