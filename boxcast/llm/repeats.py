@@ -196,7 +196,7 @@ def find_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id", te
     listed = F.flatten(F.collect_list("found")).alias("found")
     probed = rows.mapInArrow(_probes(block, bits), SENT).groupBy("bucket").applyInArrow(_hits, "key long, found array<bigint>")
     hits = written(probed.groupBy("key").agg(listed), "anchor-hits")
-    around = rows.join(hits, "key").mapInArrow(_windows(window, block, bits), SENT)
+    around = rows.join(hits.hint("merge"), "key").mapInArrow(_windows(window, block, bits), SENT)
     repeated = around.groupBy("bucket").applyInArrow(_repeated, "key long, found array<bigint>").groupBy("key").agg(listed)
     return written(repeated.mapInArrow(_ranges(window), "key long, ranges array<struct<start:int,end:int>>"), "repeat-ranges")
 
@@ -213,7 +213,7 @@ def without_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id",
 
     The words that stay are joined by one blank; see ``find_repeats`` for what goes.
     """
-    ranges = find_repeats(documents, window, key, text).withColumnRenamed("key", "repeat_key")
+    ranges = find_repeats(documents, window, key, text).withColumnRenamed("key", "repeat_key").hint("merge")
     split = documents.join(ranges, F.col(key) == F.col("repeat_key"), "left").withColumn("repeat_words", words(F.col(text)))
     gone = F.aggregate("ranges", F.lit(0), lambda total, r: total + r["end"] - r["start"])
     kept = F.when(F.col("ranges").isNull(), F.col("repeat_words")).otherwise(_kept(F.col("repeat_words"), F.col("ranges")))
