@@ -152,8 +152,8 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
     pairs = met.union(copies).filter("key != hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
     pairs = written(pairs, "near-copy-pairs")
     compared = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
-    sets = written(rows.join(compared, "key", "left_semi").mapInArrow(_packed_shingles, "key long, shingles binary"), "shingle-sets")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right")
+    sets = written(rows.join(compared.hint("merge"), "key", "left_semi").mapInArrow(_packed_shingles, "key long, shingles binary"), "shingle-sets")
+    both = pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b").select("a", "b", "left", "right")
     roots = smallest_reachable(both.mapInArrow(_similar(least), "a long, b long"))
     found = signed.select("key").distinct().join(roots, F.col("key") == F.col("node"), "left")
     return found.select(F.col("key").alias(key), F.coalesce("root", "key").alias("class_id")).withColumn("kept", F.col(key) == F.col("class_id"))
@@ -162,7 +162,7 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
 def drop_near_copies(documents: DataFrame, least: float = 0.8, key: str = "doc_id") -> DataFrame:
     """One document of each group of near copies, columns unchanged; rows without a key stay, repeated keys once."""
     dropped = near_copy_classes(documents, least, key).filter(~F.col("kept")).select(key)
-    left = documents.join(dropped, key, "left_anti").select([F.col(f"`{c}`") for c in documents.columns])
+    left = documents.join(dropped.hint("merge"), key, "left_anti").select([F.col(f"`{c}`") for c in documents.columns])
     repeated = written(documents.groupBy(key).count().filter(f"count > 1 AND `{key}` IS NOT NULL").select(key), "repeated-keys")
     if repeated.isEmpty():
         return left
