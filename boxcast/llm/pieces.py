@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
@@ -44,7 +45,10 @@ class Transducer:
         self.dummy_prefix = dummy_prefix
         self.ids = {text: i for text, (i, _) in normal.items()}
         self.bytes = {int(text[3:5], 16): i for i, (text, _, kind) in enumerate(pieces) if kind == BYTE}
-        self.written = [bytes([int(t[3:5], 16)]) if kind == BYTE else t.encode() if kind == NORMAL else b"" for t, _, kind in pieces]
+        written = [bytes([int(t[3:5], 16)]) if kind == BYTE else t.encode() if kind == NORMAL else b"" for t, _, kind in pieces]
+        self.sizes_written = np.array([len(w) for w in written])
+        self.starts_written = np.cumsum(self.sizes_written) - self.sizes_written
+        self.all_written = np.frombuffer(b"".join(written), np.uint8)
         # When merging makes a piece: better scores merge first, characters are there from the start.
         self.made = {text: -1.0 if len(text) == 1 else -score for text, (_, score) in normal.items()}
         parts = {text: self._last_merge(text) for text in self.ids if len(text) > 1}
@@ -145,11 +149,17 @@ class Transducer:
                 seen[word] = self._encode_word(word)
         return b"".join([seen[word] for word in words])
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that the pieces spell; byte pieces that form no character become replacement characters."""
-        written = self.written
-        text = b"".join([written[i] for i in ids]).decode(errors="replace").replace(BLANK, " ")
-        return text[1:] if self.dummy_prefix and text[:1] == " " else text
+    def decode(self, pieces: pa.ListArray) -> pa.Array:
+        """The UTF-8 bytes that each list of piece ids spells, all lists at once."""
+        ids = pieces.flatten().to_numpy()
+        sizes = self.sizes_written[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.all_written[np.repeat(self.starts_written[ids] - ends[:-1], sizes) + np.arange(ends[-1])]
+        texts = ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()].astype(np.int64)
+        spelled = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(texts), pa.py_buffer(data)])
+        if self.dummy_prefix:
+            spelled = pa.compute.replace_substring_regex(spelled, f"^{BLANK}", "", max_replacements=1)
+        return pa.compute.replace_substring(spelled, BLANK, " ")
 
 
 @functools.lru_cache(maxsize=1)
@@ -199,8 +209,9 @@ def restores(documents: DataFrame, model: str, text: str = "text") -> DataFrame:
         for part in parts:
             for start in range(0, len(part), 500):
                 rows = part.slice(start, 500)
-                same = [transducer.decode(ids.values.tolist()) == (t or "") for t, ids in zip(rows.column(text).to_pylist(), rows.column("pieces"), strict=True)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(same, pa.bool_())], names=[*rows.schema.names, "restored"])
+                texts = rows.column(text).fill_null("").cast(pa.large_binary())
+                same = pa.compute.equal(transducer.decode(rows.column("pieces")), texts)
+                yield pa.RecordBatch.from_arrays([*rows.columns, same], names=[*rows.schema.names, "restored"])
 
     return documents.mapInArrow(batches, StructType([*documents.schema, StructField("restored", BooleanType())]))
 
