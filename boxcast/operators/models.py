@@ -238,8 +238,7 @@ def fit_model(
     stats = train_stats(x, label, WEIGHT if spec.balanced else None)
     assembler = VectorAssembler(inputCols=pre.features, outputCol=FEATURES, handleInvalid="keep")
     estimator = spec.build(stats, label)
-    cores = x.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(4 * cores, -(-stats.rows // ROWS_PER_PARTITION[spec.family])))
+    parts = max(1, -(-stats.rows // ROWS_PER_PARTITION[spec.family]))
     pipeline = Pipeline(stages=[assembler, estimator]).fit(x.repartition(parts))
     meta = {"train_rows": stats.rows}
     return FittedModel(spec.name, spec.task, label, pre, pipeline, meta)

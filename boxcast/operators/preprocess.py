@@ -23,12 +23,6 @@ def _clean(c: str) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-# Training rows up to which medians are exact; beyond it the bounded approximate percentile is used.
-EXACT_MEDIAN_ROWS = 1_000_000
-# Accuracy of the approximate percentile (rank error about rows / accuracy).
-MEDIAN_ACCURACY = 20_000
-
-
 def value_counts(train: DataFrame, features: list[str]) -> tuple[int, dict[str, int]]:
     """Training row count and each feature's count of finite values, in one pass."""
     row = train.agg(F.count(F.lit(1)).alias("rows"), *[F.count(_clean(c)).alias(f"c{i}") for i, c in enumerate(features)]).first()
@@ -43,27 +37,11 @@ def empty_features(train: DataFrame, features: list[str]) -> list[str]:
     return [c for c in features if counts[c] == 0]
 
 
-def train_medians(
-    train: DataFrame, features: list[str], exact: bool | None = True, accuracy: int = MEDIAN_ACCURACY,
-    rows: int | None = None,
-) -> dict[str, float]:
-    """Median of each feature's non-missing training values.
-
-    ``exact`` uses Spark's exact percentile (the mean of the two middle
-    values for an even count), whose merge state holds every distinct value
-    of a feature; ``exact=False`` uses the bounded-memory approximate
-    percentile; ``exact=None`` picks exact up to ``EXACT_MEDIAN_ROWS``
-    training rows (``rows``, counted if not given) and approximate beyond.
-    """
+def train_medians(train: DataFrame, features: list[str]) -> dict[str, float]:
+    """Exact median of each feature's non-missing training values; the mean of the two middle ones for an even count."""
     if not features:
         return {}
-    if exact is None:
-        n = rows if rows is not None else train.count()
-        exact = n <= EXACT_MEDIAN_ROWS
-    if exact:
-        aggs = [F.median(_clean(c)).alias(f"m{i}") for i, c in enumerate(features)]
-    else:
-        aggs = [F.percentile_approx(_clean(c), 0.5, accuracy).alias(f"m{i}") for i, c in enumerate(features)]
+    aggs = [F.median(_clean(c)).alias(f"m{i}") for i, c in enumerate(features)]
     row = train.agg(*aggs).first()
     return {c: row[f"m{i}"] for i, c in enumerate(features)}
 
@@ -88,13 +66,12 @@ class Preprocessor:
         impute: bool = True,
         drop_constant: bool = False,
         scale: bool = True,
-        exact_median: bool | None = None,
     ) -> "Preprocessor":
         feats = list(features)
         rows, counts = value_counts(train, feats) if feats else (0, {})
         empty = [c for c in feats if counts[c] == 0] if drop_empty else []
         feats = [c for c in feats if c not in empty]
-        medians = train_medians(train, feats, exact_median, rows=rows) if impute else {}
+        medians = train_medians(train, feats) if impute else {}
         filled = {c: (F.coalesce(_clean(c), F.lit(medians[c])) if impute else _clean(c)) for c in feats}
         constant: list[str] = []
         means: dict[str, float] = {}

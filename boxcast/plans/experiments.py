@@ -240,10 +240,12 @@ def player_benchmark_artifacts(spark: SparkSession, folder: str) -> str:
         fitted = run_parallel([lambda t=t: ML.fit_model(spec, train, feats, t, pre=pre) for t in PLAYER_TARGETS])
         for m in fitted:
             m.save(f"{path}/models/{m.label}")
-        keys = ["gameid", "playerid"]
+        # Namesakes repeat (gameid, playerid), so each test row gets a number of its own.
+        keys = ["test_row"]
+        test = _write(test.withColumn("test_row", F.monotonically_increasing_id()), f"{path}/test")
         scored = [m.score(test, keys).select(*keys, F.col("pred").alias(f"pred_{m.label}")) for m in fitted]
-        base = test.select("gameid", "playerid", "date", "player", "team", *PLAYER_TARGETS)
-        preds = _write(_join_scores(base, scored, keys), f"{path}/predictions")
+        base = test.select("test_row", "gameid", "playerid", "date", "player", "team", *PLAYER_TARGETS)
+        preds = _write(_join_scores(base, scored, keys).drop("test_row"), f"{path}/predictions")
         long = preds.select(
             F.explode(F.array(*[
                 F.struct(F.lit(t).alias("target"), F.col(t).cast("double").alias("a"), F.col(f"pred_{t}").alias("p"))

@@ -32,12 +32,6 @@ def history_columns(df: DataFrame, keep_exact) -> list[str]:
     return [c for c in df.columns if c in keep_exact or any(m in c for m in HISTORY_MARKERS)]
 
 
-def complete_games(df: DataFrame) -> DataFrame:
-    """Keep games that have exactly two rows."""
-    two = df.groupBy("gameid").count().filter(F.col("count") == 2).select("gameid")
-    return df.join(two, "gameid", "left_semi")
-
-
 def _numeric(df: DataFrame) -> set[str]:
     return {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
 
@@ -92,7 +86,8 @@ def score_matchups(team_features: DataFrame) -> DataFrame:
     num = _numeric(team_features)
     feats = [c for c in team_features.columns if c in num and ("_roll_" in c or c in SIDE_EXTRAS)]
     safe = team_features.select("gameid", "date", "season", "team", "home", "away", "pts", *feats)
-    m = pair_sides(safe, MATCHUP_IDS)
+    # Both sides of a game belong together even if they disagree on its date; the home row's date and season count.
+    m = pair_sides(safe, ["gameid"]).withColumns({"date": F.col("home_date"), "season": F.col("home_season")})
     cols = set(m.columns)
     extra = {}
     for out, a, b in INTERACTIONS:

@@ -7,13 +7,8 @@ once, as joins against small per-entity lookup tables rather than a loop.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
 
 from boxcast.functions.labels import (
     confidence_label,
@@ -30,19 +25,8 @@ from boxcast.operators.ranking import chronological_tail, latest_key, top_n_per_
 # Row bound under which the distinct player-name list is broadcast to the search join.
 NAME_BROADCAST_ROWS = 5_000_000
 
-
-@pandas_udf(BooleanType())
-def _valid_pattern(q: pd.Series) -> pd.Series:
-    def ok(x):
-        if x is None:
-            return False
-        try:
-            re.compile(x)
-            return True
-        except re.error:
-            return False
-
-    return q.map(ok)
+# Whether the engine that matches the names can compile a search text.
+VALID_PATTERN = "try_reflect('java.util.regex.Pattern', 'compile', query) IS NOT NULL"
 
 
 # Plain-text searches: letters, digits, blanks, apostrophes and hyphens, at least one trigram long.
@@ -75,7 +59,7 @@ def search_players(lookups: DataFrame, player_master: DataFrame) -> DataFrame:
     req = lookups.select(
         F.col("REQUEST_ID").alias("request_id"), F.col("QUERY").alias("query"), F.col("TEAM").alias("req_team")
     ).filter(F.col("query").isNotNull())
-    req = req.withColumn("__ok", _valid_pattern(F.col("query"))).filter("__ok").drop("__ok")
+    req = req.filter(VALID_PATTERN)
     req = req.withColumn("__pattern", F.concat(F.lit("(?iu)"), F.col("query")))
     matches = F.expr("regexp(player, __pattern)")
     names = player_master.select("team", "player").filter(F.col("player").isNotNull()).distinct()

@@ -32,8 +32,7 @@ def test_fit_on_train_only(spark):
     assert out[101]["b"] is not None
 
 
-def test_approximate_median_is_close(spark):
-    df = spark.range(0, 20001).select(F.col("id").cast("double").alias("x"))
-    exact = train_medians(df, ["x"], exact=True)["x"]
-    approx = train_medians(df, ["x"], exact=False)["x"]
-    assert exact == 10000.0 and abs(approx - exact) <= 2.0
+def test_medians_are_exact_for_odd_and_even_counts(spark):
+    odd = spark.range(0, 20001).select(F.col("id").cast("double").alias("x"))
+    assert train_medians(odd, ["x"]) == {"x": 10000.0}
+    assert train_medians(odd.filter("x > 0"), ["x"]) == {"x": 10000.5}

@@ -49,3 +49,19 @@ def test_matches_brute_force(spark):
         pairs.sort()
         assert [p for _, p in pairs] == sorted(p for _, p in pairs)
         assert [k for k, _ in pairs] == list(range(1, len(pairs) + 1))
+
+
+def test_texts_that_are_no_pattern_match_nothing(spark):
+    master = spark.createDataFrame([("T", "Ann Lee"), ("T", "Bob")], "team string, player string")
+    texts = ["a{", "x{,3}", "[", r"^\p{L}o"]
+    lookups = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "REQUEST_ID long, QUERY string, TEAM string")
+    assert [(r["request_id"], r["player"]) for r in search_players(lookups, master).collect()] == [(3, "Bob")]
+
+
+def test_score_table_keeps_games_whose_sides_disagree_on_the_date(spark):
+    from boxcast.plans.matchups import score_matchups
+
+    rows = [(1, None, 2020, "A", "A", "B", 90, 1.0), (1, "2020-01-02", 2020, "B", "A", "B", 80, 2.0), (2, None, 2020, "A", "A", "B", 70, 1.0)]
+    table = spark.createDataFrame(rows, "gameid long, date string, season int, team string, home string, away string, pts int, pts_roll_mean_3 double")
+    (game,) = score_matchups(table).collect()
+    assert (game["gameid"], game["date"], game["point_spread"]) == (1, None, 10)
