@@ -129,13 +129,33 @@ def _similar(least: float):
     return batches
 
 
+def _linked(rows: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Those pairs (a, b) of keys whose texts have the exact similarity ``least`` or more."""
+    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-copy-pairs")
+    compared = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
+    sets = written(rows.join(compared.hint("merge"), "key", "left_semi").mapInArrow(_packed_shingles, "key long, shingles binary"), "shingle-sets")
+    both = pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b").select("a", "b", "left", "right")
+    return both.mapInArrow(_similar(least), "a long, b long")
+
+
+def _across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts that share a band, but no class yet."""
+    placed = members.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", F.coalesce("root", "key").alias("root"))
+    placed = written(placed, "band-classes")
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
+    open_ = placed.join(several, "band", "left_semi")
+    return open_.toDF("band", "a", "root_a").join(open_.toDF("band", "b", "root_b"), "band").filter("root_a < root_b").select("a", "b")
+
+
 def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key, class_id (smallest key of its group of near copies) and kept of every document with a key.
 
     Documents link if they share a band and the exact Jaccard similarity of
     their five-word shingles is ``least`` or more; a class is whatever links
-    connect. In each band's bucket all members are compared with four hubs,
-    drawn by different orders, so a group of n copies costs a multiple of n.
+    connect. In each band's bucket all members are first compared with four
+    hubs, drawn by different orders, so a group of n copies costs a multiple
+    of n. Members that are in different classes after that are compared with
+    each other, so no link is lost for want of a hub between its two texts.
     Shorter texts are one shingle; null and blank texts are alone in their
     class. Rows with a null key are left out; rows that repeat a key are one
     document with any of its texts; other columns are ignored.
@@ -147,14 +167,13 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
     members = same.select(F.col("first").alias("key"), F.explode("bands").alias("band"))
     drawn = [F.min_by("key", F.xxhash64("key", F.lit(i))).alias(f"hub{i}") for i in (1, 2)]
     hubs = members.groupBy("band").agg(F.min("key").alias("hub0"), F.max("key").alias("hub3"), *drawn).filter("hub0 < hub3")
-    met = members.join(hubs, "band").select("key", F.explode(F.array_distinct(F.array("hub0", "hub1", "hub2", "hub3"))).alias("hub"))
+    shared = written(members.join(hubs, "band"), "shared-bands")
+    met = shared.select("key", F.explode(F.array_distinct(F.array("hub0", "hub1", "hub2", "hub3"))).alias("hub"))
     copies = signed.join(same, "bands").select("key", F.col("first").alias("hub"))
-    pairs = met.union(copies).filter("key != hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
-    pairs = written(pairs, "near-copy-pairs")
-    compared = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
-    sets = written(rows.join(compared.hint("merge"), "key", "left_semi").mapInArrow(_packed_shingles, "key long, shingles binary"), "shingle-sets")
-    both = pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b").select("a", "b", "left", "right")
-    roots = smallest_reachable(both.mapInArrow(_similar(least), "a long, b long"))
+    links = _linked(rows, met.union(copies).filter("key != hub").toDF("a", "b"), least)
+    roots = written(smallest_reachable(links), "hub-classes")
+    links = _linked(rows, _across_classes(shared.select("key", "band"), roots), least)
+    roots = smallest_reachable(roots.toDF("a", "b").union(links))
     found = signed.select("key").distinct().join(roots, F.col("key") == F.col("node"), "left")
     return found.select(F.col("key").alias(key), F.coalesce("root", "key").alias("class_id")).withColumn("kept", F.col(key) == F.col("class_id"))
 

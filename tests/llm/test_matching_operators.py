@@ -106,6 +106,12 @@ def test_near_copies_are_grouped_and_clean_texts_left_alone(spark):
     )
 
 
+def test_texts_that_drift_apart_step_by_step_are_one_class(spark):
+    old, new = _prose(3, 200), _prose(4, 200)
+    rows = [(i, " ".join([*new[: i * 4], *old[i * 4 :]]), "s") for i in range(50)]
+    assert {r.class_id for r in near_copy_classes(spark.createDataFrame(rows, DOCUMENTS)).collect()} == {0}
+
+
 def test_repeated_passages_go_and_the_first_copy_stays(spark):
     passage = _prose(2, 70)
     texts = [" ".join([*_prose(10 + i, 11 * i), *passage[: 70 - i], *_prose(30 + i, 20)]) for i in range(6)] + [None, "", " ".join(passage[:49])]
