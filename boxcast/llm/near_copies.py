@@ -11,6 +11,7 @@ work grows with shingles plus coordinates instead of their product.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,13 +139,15 @@ def _linked(rows: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(_similar(least), "a long, b long")
 
 
-def _across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that share a band, but no class yet."""
+def _across_classes(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of texts that share a band, but no class yet; b is drawn from one of two classes that each band draws anew."""
     placed = members.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", F.coalesce("root", "key").alias("root"))
     placed = written(placed, "band-classes")
-    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
-    open_ = placed.join(several, "band", "left_semi")
-    return open_.toDF("band", "a", "root_a").join(open_.toDF("band", "b", "root_b"), "band").filter("root_a < root_b").select("a", "b")
+    drawn = F.struct(F.xxhash64("root", "band", F.lit(turn)), F.xxhash64("key", "band", F.lit(turn)))
+    one = F.struct("root", F.col("key").alias("hub"))
+    hubs = placed.groupBy("band").agg(F.min_by(one, drawn).alias("low"), F.max_by(one, drawn).alias("high")).filter("low.root != high.root")
+    met = placed.join(hubs, "band").select("key", "root", F.explode(F.array("low", "high")).alias("other"))
+    return met.filter("root != other.root").select(F.col("key").alias("a"), F.col("other.hub").alias("b"))
 
 
 def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -154,8 +157,8 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
     their five-word shingles is ``least`` or more; a class is whatever links
     connect. In each band's bucket all members are first compared with four
     hubs, drawn by different orders, so a group of n copies costs a multiple
-    of n. Members that are in different classes after that are compared with
-    each other, so no link is lost for want of a hub between its two texts.
+    of n. Where a bucket still holds several classes, its members are compared
+    with new hubs from other classes than their own, until nothing new links.
     Shorter texts are one shingle; null and blank texts are alone in their
     class. Rows with a null key are left out; rows that repeat a key are one
     document with any of its texts; other columns are ignored.
@@ -171,9 +174,12 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
     met = shared.select("key", F.explode(F.array_distinct(F.array("hub0", "hub1", "hub2", "hub3"))).alias("hub"))
     copies = signed.join(same, "bands").select("key", F.col("first").alias("hub"))
     links = _linked(rows, met.union(copies).filter("key != hub").toDF("a", "b"), least)
-    roots = written(smallest_reachable(links), "hub-classes")
-    links = _linked(rows, _across_classes(shared.select("key", "band"), roots), least)
-    roots = smallest_reachable(roots.toDF("a", "b").union(links))
+    roots = written(smallest_reachable(links), "classes")
+    for turn in itertools.count():
+        links = written(_linked(rows, _across_classes(shared.select("key", "band"), roots, turn), least), "late-links")
+        if links.isEmpty():
+            break
+        roots = written(smallest_reachable(roots.toDF("a", "b").union(links)), "classes")
     found = signed.select("key").distinct().join(roots, F.col("key") == F.col("node"), "left")
     return found.select(F.col("key").alias(key), F.coalesce("root", "key").alias("class_id")).withColumn("kept", F.col(key) == F.col("class_id"))
 
