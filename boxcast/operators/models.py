@@ -217,8 +217,8 @@ def fit_model(
     """Fit preprocessing (unless given) and the model on ``train``.
 
     Rows without a label are left out. The preprocessed training matrix is
-    spread over about one partition per ``ROWS_PER_PARTITION[family]`` rows
-    (at most four per core), so linear fits do not pay for many nearly empty
+    spread over about one partition per ``ROWS_PER_PARTITION[family]`` rows,
+    so linear fits do not pay for many nearly empty
     tasks in every iteration while tree fits use every core. The matrix is not
     persisted here: MLlib caches its own compact form of the rows (feature
     blocks or binned tree points) for the iterations. Callers that fit several
