@@ -130,11 +130,19 @@ def _similar(least: float):
     return batches
 
 
-def _linked(rows: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """Those pairs (a, b) of keys whose texts have the exact similarity ``least`` or more."""
-    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-copy-pairs")
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) with the smaller key first."""
+    return written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-copy-pairs")
+
+
+def _shingle_sets(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Packed shingles of every text that is in a pair."""
     compared = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
-    sets = written(rows.join(compared.hint("merge"), "key", "left_semi").mapInArrow(_packed_shingles, "key long, shingles binary"), "shingle-sets")
+    return written(rows.join(compared.hint("merge"), "key", "left_semi").mapInArrow(_packed_shingles, "key long, shingles binary"), "shingle-sets")
+
+
+def _linked(sets: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Those pairs (a, b) of keys whose texts have the exact similarity ``least`` or more."""
     both = pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b").select("a", "b", "left", "right")
     return both.mapInArrow(_similar(least), "a long, b long")
 
@@ -173,10 +181,13 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
     shared = written(members.join(hubs, "band"), "shared-bands")
     met = shared.select("key", F.explode(F.array_distinct(F.array("hub0", "hub1", "hub2", "hub3"))).alias("hub"))
     copies = signed.join(same, "bands").select("key", F.col("first").alias("hub"))
-    links = _linked(rows, met.union(copies).filter("key != hub").toDF("a", "b"), least)
-    roots = written(smallest_reachable(links), "classes")
+    pairs = _ordered(met.union(copies).filter("key != hub").toDF("a", "b"))
+    # Every text that shares a band is in one of these pairs, so later comparisons need no other sets.
+    sets = _shingle_sets(rows, pairs)
+    roots = written(smallest_reachable(_linked(sets, pairs, least)), "classes")
     for turn in itertools.count():
-        links = written(_linked(rows, _across_classes(shared.select("key", "band"), roots, turn), least), "late-links")
+        pairs = _ordered(_across_classes(shared.select("key", "band"), roots, turn))
+        links = written(_linked(sets, pairs, least), "late-links")
         if links.isEmpty():
             break
         roots = written(smallest_reachable(roots.toDF("a", "b").union(links)), "classes")
