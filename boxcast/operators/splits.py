@@ -8,7 +8,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxcast.operators.windows import with_running_number
+from boxcast.operators.windows import time_bucket, with_running_number
 
 # Default date cutoff between training and test games.
 DEFAULT_SPLIT_DATE = "2019-01-01"
@@ -44,8 +44,9 @@ def chronological_position(
 
     Rows are counted per day, the counts prefix-summed in a small table and
     added to a per-day row number (see :mod:`boxcast.operators.windows`).
+    Undated rows are counted per range of their first, whole-number, key.
     """
-    day = F.coalesce(F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date")), F.lit(10**8))
+    day = time_bucket(F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date")), tiebreak[0])
     return with_running_number(df, [], out, date_col=date_col, tiebreak=tiebreak, bucket=day)
 
 

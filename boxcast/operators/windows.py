@@ -26,13 +26,20 @@ from pyspark.sql import functions as F
 
 BUCKET = "__bucket"
 HALO = "__halo"
-NULL_BUCKET = 99999999
+# Buckets of undated rows start here, above every date.
+UNDATED = 1 << 60
 
 
-def month_bucket(date_col: str = "date") -> Column:
-    """yyyyMM of the date; rows without a date sort last, so they share a last bucket."""
+def time_bucket(period: Column, key: str = "gameid") -> Column:
+    """``period`` of dated rows; rows without one sort last, split by ranges of their whole-number ``key``."""
+    undated = F.lit(UNDATED) + F.coalesce(F.shiftright(F.col(key).cast("long"), 10), F.lit(UNDATED))
+    return F.coalesce(period.cast("long"), undated)
+
+
+def month_bucket(date_col: str = "date", key: str = "gameid") -> Column:
+    """yyyyMM of the date; rows without a date follow in buckets of their own."""
     d = F.col(date_col)
-    return F.coalesce(F.year(d) * 100 + F.month(d), F.lit(NULL_BUCKET))
+    return time_bucket(F.year(d) * 100 + F.month(d), key)
 
 
 def time_order(date_col: str = "date", tiebreak: Sequence[str] = ("gameid",)) -> list[Column]:
@@ -48,14 +55,6 @@ def _as_list(x: str | Iterable[str]) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def with_history_windows(
     df: DataFrame,
     entity: str | Iterable[str],
@@ -77,7 +76,7 @@ def with_history_windows(
     """
     ent = _as_list(entity)
     order = time_order(date_col, tiebreak)
-    bucket = month_bucket(date_col) if bucket is None else bucket
+    bucket = month_bucket(date_col, tiebreak[0]) if bucket is None else bucket
     base = df.withColumn(BUCKET, bucket)
     if reach > 0:
         last_first = Window.partitionBy(*ent, BUCKET).orderBy(*_reverse(order, date_col, tiebreak))
@@ -87,13 +86,13 @@ def with_history_windows(
         tail = tail.withColumn("__pos", F.row_number().over(Window.partitionBy(*ent).orderBy(F.col(BUCKET), *order)))
         starts = tail.groupBy(*ent, BUCKET).agg(F.min("__pos").alias("__start"))
         starts = starts.select(*[F.col(k).alias(f"__s_{k}") for k in ent], F.col(BUCKET).alias("__target"), "__start")
-        # A tail row at position p is in the halo of every bucket starting within p+1 .. p+reach.
-        cand = tail.withColumn("__want", F.explode(F.sequence(F.col("__pos") + 1, F.col("__pos") + reach)))
-        cond = cand["__want"] == starts["__start"]
+        # A bucket's halo is the tail rows at the ``reach`` positions before its start.
+        starts = starts.withColumn("__want", F.explode(F.sequence(F.col("__start") - reach, F.col("__start") - 1)))
+        cond = tail["__pos"] == starts["__want"]
         for k in ent:
-            cond = cond & cand[k].eqNullSafe(starts[f"__s_{k}"])
+            cond = cond & tail[k].eqNullSafe(starts[f"__s_{k}"])
         halo = (
-            cand.join(starts, cond, "inner")
+            tail.join(starts, cond, "inner")
             .withColumn(BUCKET, F.col("__target"))
             .withColumn(HALO, F.lit(True))
             .select(*base.columns, HALO)
@@ -125,7 +124,7 @@ def with_running_means(
     """
     ent = _as_list(entity)
     order = time_order(date_col, tiebreak)
-    bucket = month_bucket(date_col) if bucket is None else bucket
+    bucket = month_bucket(date_col, tiebreak[0]) if bucket is None else bucket
     srcs = sorted(set(columns.values()))
     w_before = Window.partitionBy(*ent, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*ent, BUCKET)
@@ -172,7 +171,7 @@ def with_running_number(
     """Add a 1-based chronological row number per entity, bucket by bucket."""
     ent = _as_list(entity)
     order = time_order(date_col, tiebreak)
-    bucket = month_bucket(date_col) if bucket is None else bucket
+    bucket = month_bucket(date_col, tiebreak[0]) if bucket is None else bucket
     w = Window.partitionBy(*ent, BUCKET).orderBy(*order)
     ranked = df.withColumn(BUCKET, bucket).withColumns(
         {"__rn": F.row_number().over(w), "__bn": F.count(F.lit(1)).over(Window.partitionBy(*ent, BUCKET))}

@@ -3,7 +3,7 @@
 * impurity importance of a balanced forest fitted on the date split;
 * permutation importance of the deployed model (test AUC drop when one
   feature is shuffled across rows, several seeded shuffles);
-* exact tree attributions of the forest on a fixed sample of test games,
+* exact tree attributions of the forest on every test game,
   and the tables behind importance bars and per-game waterfalls;
 * a refit of the forest on its most important features.
 
@@ -27,7 +27,7 @@ from boxcast.operators.treeshap import forest_attributions, load_forest
 from boxcast.operators.windows import with_running_number
 from boxcast.plans import catalog
 from boxcast.plans.deployment import HOME_WIN_BUNDLE, deployed_models
-from boxcast.sources.stages import artifact
+from boxcast.sources.stages import artifact, stage
 
 WIN_FOREST = ML.forest_classifier("random_forest", trees=400, depth=14, leaf=4, balanced=True)
 # Games in the explained sample.
@@ -202,12 +202,27 @@ def explained_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_shap(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact per-game, per-feature attributions of the forest's home-win probability on the explained sample."""
-    path = win_forest(spark, folder)
-    m = ML.FittedModel.load(spark, path)
-    trees = load_forest(spark, _forest_model_path(path, m))
-    x = m.pre.transform(explained_sample(spark, folder), ["gameid"])
-    return forest_attributions(x, trees, m.features, ["gameid"])
+    """Exact attributions of the forest's home-win probability: one row per feature of every test game of its date split."""
+
+    def build() -> DataFrame:
+        path = win_forest(spark, folder)
+        m = ML.FittedModel.load(spark, path)
+        _, _, test = _date_split(spark, folder)
+        trees = load_forest(spark, _forest_model_path(path, m))
+        return forest_attributions(m.pre.transform(test, ["gameid"]), trees, m.features, ["gameid"])
+
+    return stage(spark, folder, "tree_attributions", build)
+
+
+def tree_shap_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 features by mean absolute tree attribution over all test games."""
+    return mean_abs_attribution(tree_shap(spark, folder))
+
+
+def forest_waterfalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Waterfall lines of every test game, from the forest's base value to its home-win probability."""
+    attributions = tree_shap(spark, folder)
+    return waterfall(attributions, "gameid", F.lit(attributions.select("base_value").first()[0]))
 
 
 def shap_importance(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from boxcast.functions.parsing import null_non_finite
 from boxcast.functions.ratings import effective_fg_pct, possessions, rating, safe_divide, true_shooting_proxy
 from boxcast.operators.windows import (
     rolling_columns,
+    time_order,
     with_history_windows,
     with_running_means,
     with_running_number,
@@ -140,13 +141,11 @@ def player_features(player_master: DataFrame, windows=PLAYER_WINDOWS) -> DataFra
     """Every player-game row with lagged 3, 5 and 10-game form for points, rebounds, assists, minutes.
 
     Windows run per playerid over date (missing last) then gameid, ignoring
-    seasons and team changes. Rows without a playerid get NULL form.
+    seasons and team changes. A player has at most a few thousand games, so
+    the plain window is bounded. Rows without a playerid get NULL form and are
+    spread by game.
     """
-    df = with_history_windows(
-        player_master,
-        "playerid",
-        lambda w: rolling_columns(w, PLAYER_ROLLING_STATS, windows, suffix_order="by_kind"),
-        reach=max(windows),
-    )
-    roll = [c for c in df.columns if "_roll_" in c]
-    return df.withColumns({c: F.when(F.col("playerid").isNotNull(), F.col(c)) for c in roll})
+    known = F.col("playerid").isNotNull()
+    w = Window.partitionBy("playerid", F.when(~known, F.col("gameid"))).orderBy(*time_order())
+    form = rolling_columns(w, PLAYER_ROLLING_STATS, windows, suffix_order="by_kind")
+    return player_master.withColumns({name: F.when(known, value) for name, value in form.items()})

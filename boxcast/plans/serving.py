@@ -101,12 +101,13 @@ def latest_snapshot(lookups: DataFrame, player_dataset: DataFrame) -> DataFrame:
 
     Rows on the requested team win when the player has any; otherwise all of
     the player's rows count. Latest means the newest known date, then the
-    largest gameid.
+    largest gameid. Histories are reduced to one row per player and team
+    before lookups join them.
     """
     req = lookups.select(F.col("REQUEST_ID").alias("request_id"), F.col("QUERY").alias("query"), F.col("TEAM").alias("req_team"))
-    rows = player_dataset.select(
-        "player", "team", "gameid", "date", "pts_roll_mean_5", "reb_roll_mean_5", "ast_roll_mean_5", "min_roll_mean_5"
-    )
+    kept = F.struct("gameid", "date", "pts_roll_mean_5", "reb_roll_mean_5", "ast_roll_mean_5", "min_roll_mean_5")
+    latest = player_dataset.groupBy("player", "team").agg(F.max_by(kept, latest_key()).alias("latest"))
+    rows = latest.select("player", "team", "latest.*")
     cand = req.join(rows, F.col("query") == F.col("player"), "inner")
     team_hit = F.coalesce(F.col("team") == F.col("req_team"), F.lit(False))
     order = [team_hit.desc(), F.col("date").desc_nulls_last(), F.col("gameid").desc()]

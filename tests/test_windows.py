@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boxcast.operators.windows import rolling_columns, time_order, with_history_windows, with_running_means, with_running_number
+from boxcast.operators.windows import month_bucket, rolling_columns, time_order, with_history_windows, with_running_means, with_running_number
+from boxcast.plans.features import player_features
 
 
 def _rows():
@@ -58,3 +59,26 @@ def test_running_means_and_numbers_match_plain_window(spark):
     for k in a:
         assert a[k][1] == b[k][1]
         assert (a[k][0] is None and b[k][0] is None) or abs(a[k][0] - b[k][0]) < 1e-9
+
+
+def test_player_form_counts_earlier_games_only(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [(7, i, day + dt.timedelta(days=i), float(i), None, 1.0, 10.0) for i in range(4)]
+    rows += [(7, 50, None, 99.0, 1.0, 1.0, 10.0), (None, 1, day, 5.0, 5.0, 5.0, 5.0), (None, 2, day, 6.0, 6.0, 6.0, 6.0)]
+    games = spark.createDataFrame(rows, "playerid long, gameid long, date date, pts double, reb double, ast double, min double")
+    got = {(r["playerid"], r["gameid"]): r for r in player_features(games).collect()}
+    assert len(got) == len(rows)
+    assert [got[7, i]["pts_roll_mean_3"] for i in (0, 1, 2, 3, 50)] == [None, 0.0, 0.5, 1.0, 2.0]
+    assert [got[7, i]["pts_roll_std_3"] for i in (0, 1, 3, 50)] == [None, None, 1.0, 1.0]
+    assert got[7, 50]["reb_roll_mean_10"] is None
+    assert got[None, 2]["pts_roll_mean_3"] is None
+
+
+def test_undated_rows_are_spread_and_keep_their_order(spark):
+    rows = [(i * 700, None if i % 3 else dt.date(2020, 1, 1 + i % 28)) for i in range(60)] + [(None, None)]
+    games = spark.createDataFrame(rows, "gameid long, date date")
+    buckets = games.select("date", month_bucket().alias("bucket")).filter("date IS NULL").select("bucket").distinct()
+    assert buckets.count() > 20
+    numbered = with_running_number(games, [], "n").orderBy("n").collect()
+    want = sorted(rows, key=lambda r: (r[1] is None, r[1] or dt.date.max, r[0] is None, r[0] or 0))
+    assert [(r["gameid"], r["date"]) for r in numbered] == want
