@@ -22,6 +22,8 @@ from boxcast.sources.tables import load
 NAMED, SHARED = 10, 2
 #: Vectors for each pivot, and the most pivots: what the driver and each worker hold.
 VECTORS_PER_PIVOT, MOST_PIVOTS = 64, 2**15
+#: Pivots are less similar to each other than links by this much, so a dense group of vectors has few of its own.
+APART = 0.2
 #: Longer inverted lists are split into blocks of about this size, compared pair by pair.
 BLOCK = 1024
 
@@ -36,6 +38,19 @@ def _units(vectors: pd.Series, width: int = 0) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _thinned(pivots: np.ndarray, below: float) -> np.ndarray:
+    """Those pivots whose cosine with every one kept before them is less than ``below``."""
+    kept = pivots[:0]
+    for at in range(0, len(pivots), 256):
+        some = pivots[at : at + 256]
+        some = some[(some @ kept.T < below).all(axis=1)]
+        near, chosen = some @ some.T >= below, np.zeros(len(some), bool)
+        for i in range(len(some)):
+            chosen[i] = not (near[i] & chosen).any()
+        kept = np.concatenate([kept, some[chosen]])
+    return kept
+
+
 def _local_roots(left: np.ndarray, right: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that each row reaches over the links between rows ``left`` and ``right``."""
     root = ids.copy()
@@ -54,23 +69,34 @@ def _links_of_list(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     right = np.flatnonzero(rows["block"] == second)
     ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
     named, units = np.stack(rows["named"]), _units(rows["vector"])
+    names, places = np.unique(named, return_inverse=True)
+    enough = min(SHARED, named.shape[1])
     links = np.zeros(len(rows), np.int64)
+    marks = None
     found = []
     for at in range(0, len(left), 256):
         part = left[at : at + 256]
-        a, b = np.nonzero(units[part] @ units[right].T >= least)
-        a, b = part[a], right[b]
+        near = units[part] @ units[right].T >= least
         if first == second:
-            a, b = a[a < b], b[a < b]
-        for some in range(0, len(a), 2**16):
-            x, y = a[some : some + 2**16], b[some : some + 2**16]
-            same = named[x][:, :, None] == named[y][:, None, :]
-            shared = same.any(axis=2)
-            # A pair that meets in several lists counts in that of its smallest shared pivot only.
-            own = (shared.sum(axis=1) >= SHARED) & (np.where(shared, named[x], MOST_PIVOTS).min(axis=1) == pivot)
+            near &= part[:, None] < right
+        # A pair that meets in several lists counts in that of its smallest shared pivot only.
+        if np.count_nonzero(near) > 64 * len(names):
+            # With many links a product of matrices is faster: smaller shared pivots add more to it than all others together.
+            if marks is None:
+                marks = np.zeros((len(rows), len(names)), np.float32)
+                np.put_along_axis(marks, places.reshape(named.shape), np.where(named < pivot, NAMED, 1).astype(np.float32), axis=1)
+            shared = marks[part] @ marks[right].T
+            a, b = np.nonzero(near & (shared >= enough) & (shared <= NAMED))
+            x, y = part[a], right[b]
+        else:
+            a, b = np.nonzero(near)
+            x, y = part[a], right[b]
+            shared = (named[x][:, :, None] == named[y][:, None, :]).any(axis=2)
+            own = (shared.sum(axis=1) >= enough) & (np.where(shared, named[x], MOST_PIVOTS).min(axis=1) == pivot)
             x, y = x[own], y[own]
-            np.add.at(links, x, copies[y])
-            np.add.at(links, y, copies[x])
+        np.add.at(links, x, copies[y])
+        np.add.at(links, y, copies[x])
+        if len(x):
             found.append((x, y))
     if not found:
         return pd.DataFrame({"vec_id": ids[:0], "links": links[:0], "near": ids[:0]})
@@ -83,10 +109,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", ve
     """Key, n_links, component_id and kept of every vector, linked at cosine ``least`` or more.
 
     Equal vectors are indexed once and count as often as they occur. Pivots are
-    a hashed sample of one vector in 64, at most 32,768; every vector is
-    indexed. Vectors that are null, empty or zero, or hold null or non-finite
-    components, link with nothing; shorter vectors are zero beyond their end.
-    Keys must be distinct; other columns are ignored.
+    a hashed sample of one vector in 64, at most 32,768, without those close to
+    another pivot: with many pivots of its own, a dense group's vectors would
+    hardly share any. Every vector is indexed. Vectors that are null, empty or
+    zero, or hold null or non-finite components, link with nothing; shorter
+    vectors are zero beyond their end. Keys must be distinct; other columns are
+    ignored.
     """
     spark = vectors.sparkSession
     usable = F.exists(vector, lambda x: x != 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -97,7 +125,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", ve
     count = distinct.count()
     n_pivots = min(MOST_PIVOTS, max(NAMED, count // VECTORS_PER_PIVOT))
     sample = distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(n_pivots).toPandas()["vector"]
-    pivots = _units(sample).astype(np.float32) if len(sample) else np.zeros((1, 1), np.float32)
+    pivots = _thinned(_units(sample).astype(np.float32), least - APART) if len(sample) else np.zeros((1, 1), np.float32)
 
     def postings(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

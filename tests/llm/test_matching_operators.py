@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,17 @@ def test_linked_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(301, 305))
 
 
+def test_links_within_a_large_group_of_near_equal_vectors_are_found(spark):
+    draw = np.random.default_rng(4)
+    group = draw.normal(size=32) + draw.normal(size=(20_000, 32)) * 0.3
+    vectors = np.concatenate([group, draw.normal(size=(1000, 32))])
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(vectors)), "embedding": vectors.tolist()}), "vec_id long, embedding array<double>")
+    found = link_vectors(table).agg(F.sum("n_links")).head()[0]
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    links = sum(int((units[i : i + 1000] @ units.T >= 0.9).sum()) for i in range(0, len(units), 1000)) - len(units)
+    assert 0.95 * links <= found <= 1.001 * links
+
+
 def test_components(spark):
     links = [(5, 4), (4, 3), (3, 9), (8, 7), (7, 8), (6, 6), *((20, i) for i in range(21, 60))]
     got = dict(map(tuple, smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()))
