@@ -11,10 +11,10 @@ work grows with shingles plus coordinates instead of their product.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ BANDS, ROWS = 20, 5
 COORDINATES = BANDS * ROWS
 #: Darts a document catches on average, enough to fill nearly all coordinates at once.
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
+#: Texts of a band's bucket that are compared with as many others at once.
+BLOCK = 256
 # How many darts fall into a cell of area 1: cumulated Poisson probabilities, as parts of 2**64.
 _POISSON = (np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)])) * 2.0**64).clip(max=2.0**64 - 2048).astype(np.uint64)
 _NONE = np.uint64(2**64 - 1)
@@ -107,13 +109,15 @@ def _packed_shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(sets, pa.binary())], names=["key", "shingles"])
 
 
+def _unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``_packed_shingles`` put into bytes."""
+    whole = np.zeros((len(data) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return whole.view("<u8")[:, 0]
+
+
 def _similar(least: float):
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shingles(data: bytes) -> np.ndarray:
-            whole = np.zeros((len(data) // 6, 8), np.uint8)
-            whole[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-            return whole.view("<u8")[:, 0]
-
         for part in parts:
             keep = []
             for a, b in zip(part.column("left"), part.column("right"), strict=True):
@@ -123,7 +127,7 @@ def _similar(least: float):
                 elif min(len(x), len(y)) < least * max(len(x), len(y)):
                     keep.append(False)
                 else:
-                    shared = len(np.intersect1d(shingles(x), shingles(y), assume_unique=True))
+                    shared = len(np.intersect1d(_unpacked(x), _unpacked(y), assume_unique=True))
                     keep.append(shared >= least * (len(x) // 6 + len(y) // 6 - shared))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -147,15 +151,49 @@ def _linked(sets: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(_similar(least), "a long, b long")
 
 
-def _across_classes(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a band, but no class yet; b is drawn from one of two classes that each band draws anew."""
+def _linked_classes(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Pairs (a, b) of classes that a text on one side and a text on the other link."""
+    roots, first = rows["root"].to_numpy(), rows["first"].to_numpy()
+    one, two = np.flatnonzero(first), np.flatnonzero(~first)
+    sizes = rows["shingles"].map(len).to_numpy() // 6
+    shingles, column = np.unique(_unpacked(b"".join(rows["shingles"])), return_inverse=True)
+    text = np.repeat(np.arange(len(rows)), sizes)
+    # Only shingles that occur on both sides can be shared.
+    met = (np.bincount(column[first[text]], minlength=len(shingles)) > 0) & (np.bincount(column[~first[text]], minlength=len(shingles)) > 0)
+    text, column = text[met[column]], (np.cumsum(met) - 1)[column[met[column]]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    shared = np.zeros((len(one), len(two)))
+    for start in range(0, int(met.sum()), 4096):
+        low, high = np.searchsorted(column, [start, start + 4096])
+        marks = np.zeros((len(rows), 4096), np.float32)
+        marks[text[low:high], column[low:high] - start] = 1
+        shared += marks[one] @ marks[two].T
+    linked = (shared >= least * (sizes[one][:, None] + sizes[two] - shared)) & (roots[one][:, None] != roots[two])
+    a, b = np.nonzero(linked)
+    return pd.DataFrame({"a": roots[one[a]], "b": roots[two[b]]}).drop_duplicates()
+
+
+def _links_across_classes(members: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of classes with a link between two texts that share a band.
+
+    In each band's bucket, every text outside the largest class is compared
+    with all texts of other classes, in blocks.
+    """
     placed = members.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", F.coalesce("root", "key").alias("root"))
     placed = written(placed, "band-classes")
-    drawn = F.struct(F.xxhash64("root", "band", F.lit(turn)), F.xxhash64("key", "band", F.lit(turn)))
-    one = F.struct("root", F.col("key").alias("hub"))
-    hubs = placed.groupBy("band").agg(F.min_by(one, drawn).alias("low"), F.max_by(one, drawn).alias("high")).filter("low.root != high.root")
-    met = placed.join(hubs, "band").select("key", "root", F.explode(F.array("low", "high")).alias("other"))
-    return met.filter("root != other.root").select(F.col("key").alias("a"), F.col("other.hub").alias("b"))
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
+    mixed_bands = sizes.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    # The hubs have met all others, which leaves no pair among three texts.
+    mixed_bands = mixed_bands.filter("all > most AND all > 3").select(
+        "band", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("ones"), F.ceil(F.col("all") / BLOCK).alias("twos")
+    )
+    open_ = written(placed.join(mixed_bands, "band"), "mixed-bands")
+    own, every = (lambda n: F.pmod(F.xxhash64("key"), F.col(n))), (lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)))
+    ones = open_.filter("root != main").select("band", "key", "root", F.lit(True).alias("first"), own("ones").alias("one"), every("twos").alias("two"))
+    twos = open_.select("band", "key", "root", F.lit(False).alias("first"), every("ones").alias("one"), own("twos").alias("two"))
+    compared = ones.union(twos).join(sets.hint("merge"), "key")
+    return compared.groupBy("band", "one", "two").applyInPandas(lambda rows: _linked_classes(rows, least), "a long, b long")
 
 
 def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,8 +203,8 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
     their five-word shingles is ``least`` or more; a class is whatever links
     connect. In each band's bucket all members are first compared with four
     hubs, drawn by different orders, so a group of n copies costs a multiple
-    of n. Where a bucket still holds several classes, its members are compared
-    with new hubs from other classes than their own, until nothing new links.
+    of n. Where a bucket still holds several classes, all pairs of members from
+    different classes are compared, so no link is lost.
     Shorter texts are one shingle; null and blank texts are alone in their
     class. Rows with a null key are left out; rows that repeat a key are one
     document with any of its texts; other columns are ignored.
@@ -185,11 +223,8 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
     # Every text that shares a band is in one of these pairs, so later comparisons need no other sets.
     sets = _shingle_sets(rows, pairs)
     roots = written(smallest_reachable(_linked(sets, pairs, least)), "classes")
-    for turn in itertools.count():
-        pairs = _ordered(_across_classes(shared.select("key", "band"), roots, turn))
-        links = written(_linked(sets, pairs, least), "late-links")
-        if links.isEmpty():
-            break
+    links = written(_links_across_classes(shared.select("key", "band"), roots, sets, least), "late-links")
+    if not links.isEmpty():
         roots = written(smallest_reachable(roots.toDF("a", "b").union(links)), "classes")
     found = signed.select("key").distinct().join(roots, F.col("key") == F.col("node"), "left")
     return found.select(F.col("key").alias(key), F.coalesce("root", "key").alias("class_id")).withColumn("kept", F.col(key) == F.col("class_id"))

@@ -124,6 +124,23 @@ def test_texts_that_drift_apart_step_by_step_are_one_class(spark):
     assert {r.class_id for r in near_copy_classes(spark.createDataFrame(rows, DOCUMENTS)).collect()} == {0}
 
 
+def _edited(words: list[str], slots: list[int], name: str) -> list[str]:
+    """``words`` with a new word in every slot of five words that is named."""
+    words = list(words)
+    for slot in slots:
+        words[slot * 5 + 2] = f"{name}x{slot}"
+    return words
+
+
+def test_couples_among_many_less_similar_texts_are_found(spark):
+    base, draw = _prose(5, 600), random.Random(6)
+    texts = [_edited(base, draw.sample(range(120), 10), f"a{i}") for i in range(400)]
+    texts += [_edited(texts[i], draw.sample(range(120), 8), f"b{i}") for i in range(20)]
+    rows = [(i, " ".join(words), "s") for i, words in enumerate(texts)]
+    classes = {r.doc_id: r.class_id for r in near_copy_classes(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert classes == {i: i % 400 for i in range(420)}
+
+
 def test_repeated_passages_go_and_the_first_copy_stays(spark):
     passage = _prose(2, 70)
     texts = [" ".join([*_prose(10 + i, 11 * i), *passage[: 70 - i], *_prose(30 + i, 20)]) for i in range(6)] + [None, "", " ".join(passage[:49])]
