@@ -87,8 +87,19 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return mixed(np.bitwise_xor.reduce(rows, axis=2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def _contents(text: np.ndarray, shingles: np.ndarray, texts: int) -> np.ndarray:
+    """One hash for the set of shingles of each text."""
+    order = np.lexsort((shingles, text))
+    text, shingles = text[order], shingles[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (shingles[1:] != shingles[:-1])
+    content = np.zeros(texts, np.uint64)
+    np.add.at(content, text[new], mixed(shingles[new]))
+    return content.view(np.int64)
+
+
 def _signed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, hash of all words, and bands of each text; texts without words have no bands."""
+    """Key, hash of the set of shingles, and bands of each text; texts without words have no bands."""
     for part in parts:
         for rows in slices(part, "text"):
             words = hash_words(rows.column("text"))
@@ -96,7 +107,8 @@ def _signed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = _bands(dart_signatures(text, shingles, np.ones(len(text)), len(rows)))
             ends = np.concatenate([[0], np.cumsum(np.where(words.counts > 0, BANDS, 0))]).astype(np.int32)
             listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[words.counts > 0].reshape(-1)))
-            yield pa.RecordBatch.from_arrays([rows.column("key"), listed], names=["key", "bands"])
+            content = pa.array(_contents(text, shingles, len(rows)))
+            yield pa.RecordBatch.from_arrays([rows.column("key"), content, listed], names=["key", "content", "bands"])
 
 
 def _packed_shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,19 +222,19 @@ def near_copy_classes(documents: DataFrame, least: float = 0.8, key: str = "doc_
     document with any of its texts; other columns are ignored.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("key IS NOT NULL")
-    signed = written(rows.mapInArrow(_signed, "key long, bands array<bigint>"), "signatures")
-    # Equal signatures are compared once, through their smallest key.
-    same = written(signed.filter(F.size("bands") > 0).groupBy("bands").agg(F.min("key").alias("first")), "distinct-signatures")
+    signed = written(rows.mapInArrow(_signed, "key long, content long, bands array<bigint>"), "signatures")
+    # Texts with the same shingles are compared once, through their smallest key; equal signatures alone don't make them the same.
+    same = written(signed.filter(F.size("bands") > 0).groupBy("content", "bands").agg(F.min("key").alias("first")), "distinct-contents")
     members = same.select(F.col("first").alias("key"), F.explode("bands").alias("band"))
     drawn = [F.min_by("key", F.xxhash64("key", F.lit(i))).alias(f"hub{i}") for i in (1, 2)]
     hubs = members.groupBy("band").agg(F.min("key").alias("hub0"), F.max("key").alias("hub3"), *drawn).filter("hub0 < hub3")
     shared = written(members.join(hubs, "band"), "shared-bands")
     met = shared.select("key", F.explode(F.array_distinct(F.array("hub0", "hub1", "hub2", "hub3"))).alias("hub"))
-    copies = signed.join(same, "bands").select("key", F.col("first").alias("hub"))
-    pairs = _ordered(met.union(copies).filter("key != hub").toDF("a", "b"))
+    copies = signed.join(same, ["content", "bands"]).filter("key != first").select("key", "first")
+    pairs = _ordered(met.filter("key != hub").toDF("a", "b"))
     # Every text that shares a band is in one of these pairs, so later comparisons need no other sets.
     sets = _shingle_sets(rows, pairs)
-    roots = written(smallest_reachable(_linked(sets, pairs, least)), "classes")
+    roots = written(smallest_reachable(_linked(sets, pairs, least).union(copies)), "classes")
     links = written(_links_across_classes(shared.select("key", "band"), roots, sets, least), "late-links")
     if not links.isEmpty():
         roots = written(smallest_reachable(roots.toDF("a", "b").union(links)), "classes")

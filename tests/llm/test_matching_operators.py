@@ -141,6 +141,18 @@ def test_couples_among_many_less_similar_texts_are_found(spark):
     assert classes == {i: i % 400 for i in range(420)}
 
 
+def test_texts_with_equal_signatures_keep_their_own_links(spark):
+    rows = []
+    for i in range(0, 30, 3):
+        first = _prose(100 + i, 1000)
+        # One word apart, so signatures are often equal; only the second is similar enough to the third.
+        second = _edited(first, [0], "b")
+        third = _edited(second, list(range(2, 46, 2)), "c")
+        rows += [(i + k, " ".join(words), "s") for k, words in enumerate([first, second, third])]
+    classes = {r.doc_id: r.class_id for r in near_copy_classes(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert classes == {i: i - i % 3 for i in range(30)}
+
+
 def test_repeated_passages_go_and_the_first_copy_stays(spark):
     passage = _prose(2, 70)
     texts = [" ".join([*_prose(10 + i, 11 * i), *passage[: 70 - i], *_prose(30 + i, 20)]) for i in range(6)] + [None, "", " ".join(passage[:49])]
