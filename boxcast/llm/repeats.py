@@ -18,12 +18,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxcast.llm.hashing import Words, hash_words, slices
 from boxcast.llm.scratch import written
-from boxcast.llm.text import words
+from boxcast.llm.text import words, words_outside
 from boxcast.sources.tables import load
 
 #: Bits of a probe's hash beside those of its bucket; a chance match only costs a closer look.
@@ -201,13 +201,6 @@ def find_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id", te
     return written(repeated.mapInArrow(_ranges(window), "key long, ranges array<struct<start:int,end:int>>"), "repeat-ranges")
 
 
-def _kept(of: Column, ranges: Column) -> Column:
-    """The words outside all ranges."""
-    starts = F.concat(F.array(F.lit(0)), ranges["end"])
-    ends = F.concat(ranges["start"], F.array(F.size(of)))
-    return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(of, start + 1, end - start)))
-
-
 def without_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and columns n_words (before) and n_removed.
 
@@ -216,7 +209,7 @@ def without_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id",
     ranges = find_repeats(documents, window, key, text).withColumnRenamed("key", "repeat_key").hint("merge")
     split = documents.join(ranges, F.col(key) == F.col("repeat_key"), "left").withColumn("repeat_words", words(F.col(text)))
     gone = F.aggregate("ranges", F.lit(0), lambda total, r: total + r["end"] - r["start"])
-    kept = F.when(F.col("ranges").isNull(), F.col("repeat_words")).otherwise(_kept(F.col("repeat_words"), F.col("ranges")))
+    kept = F.when(F.col("ranges").isNull(), F.col("repeat_words")).otherwise(words_outside(F.col("repeat_words"), F.col("ranges")))
     others = [F.array_join(kept, " ").alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns]
     return split.select(*others, F.size("repeat_words").cast("long").alias("n_words"), F.coalesce(gone, F.lit(0)).cast("long").alias("n_removed"))
 

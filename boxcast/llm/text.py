@@ -17,3 +17,10 @@ def words(text: Column) -> Column:
 def n_words(text: Column) -> Column:
     """Number of words of ``text`` as long; 0 for null."""
     return F.size(words(text)).cast("long")
+
+
+def words_outside(of: Column, ranges: Column) -> Column:
+    """The words outside all ranges: structs of start and end (exclusive), in order and apart from each other."""
+    starts = F.concat(F.array(F.lit(0)), ranges["end"])
+    ends = F.concat(ranges["start"], F.array(F.size(of)))
+    return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(of, start + 1, end - start)))
