@@ -13,8 +13,11 @@ import pyarrow.compute
 #: Text that is hashed at once, unless a single text is longer.
 SLICE_BYTES = 2**21
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: For each byte of UTF-8 text, whether it parts words.
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _BYTES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP, _WORD_STEP = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -68,21 +71,24 @@ class Words:
         return starts, self.spans(starts, starts + size)
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hashes of the words of each text; null texts have none."""
+def hash_words(texts: pa.Array, gaps: np.ndarray = SPACE, lower: bool = False) -> Words:
+    """Hashes of the words of each text; null texts have none.
+
+    ``gaps`` says which bytes part words; with ``lower``, A to Z count as a to z.
+    """
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     gap = np.ones(len(data) + 1, bool)
-    gap[:-1] = _SPACE[data]
+    gap[:-1] = gaps[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     word = ~gap[:-1]
     starts = np.flatnonzero(word & (first[:-1] | np.concatenate([[True], gap[:-2]])[: len(data)]))
     ends = np.flatnonzero(word & (first[1:] | gap[1:])) + 1
-    return Words(_spans(_BYTES[data], starts, ends, _STEP), np.searchsorted(starts, offsets))
+    return Words(_spans((_BYTES[_LOWER] if lower else _BYTES)[data], starts, ends, _STEP), np.searchsorted(starts, offsets))
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
