@@ -20,7 +20,7 @@ parts.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from boxcast.llm.scratch import written
 from boxcast.sources.tables import load
 
 #: Text bytes in a block of documents, and tokens whose pairs one part holds.
-BLOCK_BYTES, PART_TOKENS = 3 * 2**23, 2**22
+BLOCK_BYTES, PART_TOKENS = 2**23, 2**22
 #: A word with more than this share of a block's tokens may have its pairs spread.
 COMMON = 1 / 512
 #: Word hashes keep their upper six bytes.
@@ -79,6 +79,11 @@ def _mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, values.dtype, "r")
 
 
+def _rows(parts: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, as each can hold a whole block."""
+    return (part.slice(i, 1).to_pylist()[0] for part in parts for i in range(len(part)))
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
@@ -141,7 +146,7 @@ def _ask_pairs(cuts: tuple[np.ndarray, np.ndarray]) -> Callable[[Iterator[pa.Rec
     """Sends the distinct pairs of each block, with their counts in training texts, to the parts."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for part in parts for row in part.to_pylist()):
+        for row in _rows(parts):
             words, tokens = _words(row["words"]), _unpacked(row["tokens"])
             learnt = np.repeat(np.array(row["training"]), np.diff(row["ends"], prepend=0))
             pairs = np.sort(_pairs(words, tokens) << 1 | learnt)
@@ -203,7 +208,7 @@ def _answer_pairs(parts: int) -> Callable[[pa.Table], pa.Table]:
 
 def _ask_words(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for table in tables for row in table.to_pylist()):
+        for row in _rows(tables):
             words = _words(row["words"])
             asked = [{"part": p, "block": row["block"], "place": i, "words": _six_bytes(words[i:j])} for p, i, j in _by_word(words, parts)]
             yield pa.RecordBatch.from_pylist(asked, ANSWER_SCHEMA)
@@ -255,7 +260,7 @@ def _score(pair_totals: list[int], word_totals: list[int]) -> Callable[[Iterator
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for i, row in enumerate(part.drop_columns(["docs"]).to_pylist()):
+            for i, row in enumerate(_rows([part.drop_columns(["docs"])])):
                 words, tokens = _words(row["words"]), _unpacked(row["tokens"])
                 pairs = _pairs(words, tokens)
                 pair = joined(row["pairs"])[np.unique(pairs, return_inverse=True)[1]]
