@@ -33,7 +33,7 @@ from boxcast.llm.scratch import written
 from boxcast.sources.tables import load
 
 #: Text bytes in a block of documents, and tokens whose pairs one part holds.
-BLOCK_BYTES, PART_TOKENS = 2**23, 2**22
+BLOCK_BYTES, PART_TOKENS = 3 * 2**21, 2**21
 #: A word with more than this share of a block's tokens may have its pairs spread.
 COMMON = 1 / 512
 #: Word hashes keep their upper six bytes.
@@ -186,9 +186,12 @@ def _answer_pairs(parts: int) -> Callable[[pa.Table], pa.Table]:
         every = np.concatenate(hashes)
         order = np.argsort(every)
         starts = _changes(every[order])
-        counts = np.add.reduceat(np.concatenate([_unpacked(r["counts"]) for r in rows])[order], starts)
         first = order[starts]
-        keys, known = _mapped(every[first]), _mapped(counts)
+        keys = _mapped(every[first])
+        del every
+        counts = np.add.reduceat(np.concatenate([_unpacked(r["counts"]) for r in rows])[order], starts)
+        known = _mapped(counts)
+        del order, starts
         answers = [
             {"block": r["block"], "place": r["place"], "numbers": _packed(known[np.searchsorted(keys, asked)])}
             for r, asked in zip(rows, hashes, strict=True)
