@@ -3,8 +3,8 @@
 Steps, each optional: drop features with no training value, fill missing
 values with the training median, drop features constant after filling, and
 scale by the training mean and population standard deviation (a zero
-deviation divides by 1). All statistics come from one or two aggregation
-passes; only one number per feature returns to the driver. The fitted state
+deviation divides by 1). Only a few numbers per feature return to the driver
+(see :mod:`boxcast.operators.statistics`). The fitted state
 (feature order and statistics) is plain JSON so it can be saved beside a
 model and reloaded to score later tables.
 """
@@ -17,33 +17,23 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxcast.operators.statistics import medians, moments, packed
+
 
 def _clean(c: str) -> Column:
     x = F.col(f"`{c}`").cast("double")
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def value_counts(train: DataFrame, features: list[str]) -> tuple[int, dict[str, int]]:
-    """Training row count and each feature's count of finite values, in one pass."""
-    row = train.agg(F.count(F.lit(1)).alias("rows"), *[F.count(_clean(c)).alias(f"c{i}") for i, c in enumerate(features)]).first()
-    return int(row["rows"]), {c: int(row[f"c{i}"]) for i, c in enumerate(features)}
-
-
 def empty_features(train: DataFrame, features: list[str]) -> list[str]:
     """Features with no finite value in ``train``."""
-    if not features:
-        return []
-    _, counts = value_counts(train, features)
-    return [c for c in features if counts[c] == 0]
+    return [c for c, m in moments(packed(train, features), features).items() if not m.count]
 
 
 def train_medians(train: DataFrame, features: list[str]) -> dict[str, float]:
     """Exact median of each feature's non-missing training values; the mean of the two middle ones for an even count."""
-    if not features:
-        return {}
-    aggs = [F.median(_clean(c)).alias(f"m{i}") for i, c in enumerate(features)]
-    row = train.agg(*aggs).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(features)}
+    values = packed(train, features)
+    return medians(values, moments(values, features))
 
 
 @dataclass
@@ -67,36 +57,20 @@ class Preprocessor:
         drop_constant: bool = False,
         scale: bool = True,
     ) -> "Preprocessor":
-        feats = list(features)
-        rows, counts = value_counts(train, feats) if feats else (0, {})
-        empty = [c for c in feats if counts[c] == 0] if drop_empty else []
-        feats = [c for c in feats if c not in empty]
-        medians = train_medians(train, feats) if impute else {}
-        filled = {c: (F.coalesce(_clean(c), F.lit(medians[c])) if impute else _clean(c)) for c in feats}
-        constant: list[str] = []
-        means: dict[str, float] = {}
-        scales: dict[str, float] = {}
-        if feats and (drop_constant or scale):
-            aggs = []
-            for i, c in enumerate(feats):
-                aggs += [
-                    F.min(filled[c]).alias(f"lo{i}"),
-                    F.max(filled[c]).alias(f"hi{i}"),
-                    F.avg(filled[c]).alias(f"mu{i}"),
-                    F.stddev_pop(filled[c]).alias(f"sd{i}"),
-                ]
-            row = train.agg(*aggs).first()
-            for i, c in enumerate(feats):
-                if drop_constant and row[f"lo{i}"] == row[f"hi{i}"]:
-                    constant.append(c)
-                    continue
-                if scale:
-                    sd = row[f"sd{i}"]
-                    means[c] = row[f"mu{i}"] if row[f"mu{i}"] is not None else 0.0
-                    scales[c] = sd if sd not in (None, 0.0) else 1.0
-            feats = [c for c in feats if c not in constant]
-        return cls(feats, empty, constant, {c: medians[c] for c in feats if c in medians},
-                   {c: means[c] for c in feats if c in means}, {c: scales[c] for c in feats if c in scales})
+        values = packed(train, features).persist()
+        known = moments(values, features)
+        middle = medians(values, known) if impute else {}
+        rows = values.count()
+        values.unpersist()
+        empty = [c for c, m in known.items() if not m.count] if drop_empty else []
+        known = {c: m for c, m in known.items() if c not in empty}
+        if impute:
+            known = {c: m.filled(middle[c], rows - m.count) if m.count else m for c, m in known.items()}
+        constant = [c for c, m in known.items() if m.low == m.high] if drop_constant else []
+        feats = [c for c in known if c not in constant]
+        means = {c: known[c].mean for c in feats} if scale else {}
+        scales = {c: known[c].deviation or 1.0 for c in feats} if scale else {}
+        return cls(feats, empty, constant, {c: middle[c] for c in feats if c in middle}, means, scales)
 
     def expressions(self) -> dict[str, Column]:
         """Transformed value of each kept feature, by name."""

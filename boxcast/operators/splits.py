@@ -85,11 +85,29 @@ def walk_forward_folds(df: DataFrame, min_train_seasons: int = 3, season_col: st
     return out.withColumn("role", F.when(F.col(season_col) < F.col("test_season"), "train").otherwise("test"))
 
 
+# Rows that a sample's last slice may sort.
+LAST_SLICE_ROWS = 10_000
+
+
 def sample_n(df: DataFrame, n: int, seed: int = 42, key: Sequence[str] = ("gameid",)) -> DataFrame:
-    """Exactly min(n, rows) distinct rows: those with the lowest seeded hash of the key.
+    """Exactly min(n, rows) rows, none taken twice: those with the lowest seeded hash of the key.
 
-    Deterministic for a given input and seed, independent of partitioning,
-    and runs as a distributed top-k.
+    Deterministic for a given input and seed, independent of partitioning.
+    Rows are counted by slices of the hash; all slices that fit are taken
+    whole, and only the one that doesn't, narrowed to a few rows, is sorted.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
-    return df.withColumn("__h", h).orderBy("__h", *key).limit(n).drop("__h")
+    hashed = df.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(k) for k in key]))
+    last, left, bits = F.lit(True), n, 0
+    while bits < 60:
+        bits += 12
+        part = F.shiftright("__h", 64 - bits)
+        for number, rows in sorted(hashed.filter(last).groupBy(part).count().collect()):
+            if rows > left:
+                break
+            left -= rows
+        else:
+            return df
+        last = part == number
+        if rows <= LAST_SLICE_ROWS:
+            break
+    return hashed.filter(part < number).union(hashed.filter(last).orderBy("__h", *key).limit(left)).drop("__h")

@@ -30,8 +30,12 @@ def team_features(spark: SparkSession, folder: str) -> DataFrame:
     return stage(spark, folder, "team_features", lambda: features.team_features(team_master(spark, folder)))
 
 
+def extended_team_features(spark: SparkSession, folder: str) -> DataFrame:
+    return stage(spark, folder, "extended_team_features", lambda: features.extended_team_features(team_master(spark, folder)))
+
+
 def win_matchups(spark: SparkSession, folder: str) -> DataFrame:
-    return stage(spark, folder, "win_matchups", lambda: matchups.win_matchups(team_features(spark, folder)))
+    return stage(spark, folder, "win_matchups", lambda: matchups.win_matchups(extended_team_features(spark, folder)))
 
 
 def score_matchups(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +43,7 @@ def score_matchups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_diff_matchups(spark: SparkSession, folder: str) -> DataFrame:
-    return stage(spark, folder, "score_diff_matchups", lambda: matchups.score_diff_matchups(team_features(spark, folder)))
+    return stage(spark, folder, "score_diff_matchups", lambda: matchups.score_diff_matchups(extended_team_features(spark, folder)))
 
 
 def player_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from boxcast.operators.treeshap import forest_attributions, load_forest
 from boxcast.operators.windows import with_running_number
 from boxcast.plans import catalog
 from boxcast.plans.deployment import HOME_WIN_BUNDLE, deployed_models
+from boxcast.sources.outputs import publish
 from boxcast.sources.stages import artifact, stage
 
 WIN_FOREST = ML.forest_classifier("random_forest", trees=400, depth=14, leaf=4, balanced=True)
@@ -185,9 +186,8 @@ def impurity_importance(spark: SparkSession, folder: str, k: int = TOP_IMPORTANC
 
 
 def explained_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """The fixed sample of test games that explanations describe."""
-    wm = catalog.win_matchups(spark, folder)
-    test = S.fraction_split(wm).filter(F.col("split") == "test").drop("split")
+    """The fixed sample of the forest's test games that explanations describe."""
+    _, _, test = _date_split(spark, folder)
     return S.sample_n(test, EXPLAINED_ROWS, 42)
 
 
@@ -215,8 +215,8 @@ def tree_shap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_shap_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 20 features by mean absolute tree attribution over all test games."""
-    return mean_abs_attribution(tree_shap(spark, folder))
+    """Write the top 20 features by mean absolute tree attribution over all test games."""
+    return publish(mean_abs_attribution(tree_shap(spark, folder)), spark, "tree_shap_importance")
 
 
 def forest_waterfalls(spark: SparkSession, folder: str) -> DataFrame:

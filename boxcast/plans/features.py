@@ -47,7 +47,7 @@ def add_rest_features(df: DataFrame, entity: str = "team") -> DataFrame:
     def build(w):
         gap = F.datediff(F.col("date"), F.lag("date", 1).over(w))
         return {
-            "days_since_last_game": F.coalesce(gap.cast("double"), F.lit(float(DEFAULT_REST_DAYS))),
+            "days_since_last_game": F.coalesce(gap, F.lit(DEFAULT_REST_DAYS)),
             "back_to_back": F.coalesce((gap == 1).cast("int"), F.lit(0)),
         }
 

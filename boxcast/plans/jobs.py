@@ -15,26 +15,19 @@ from boxcast.operators.correlation import correlated_drops
 from boxcast.operators.policies import history_features, prune_candidates, win_feature_status
 from boxcast.operators.preprocess import Preprocessor, balanced_weights, empty_features, long_values
 from boxcast.plans import catalog, features, serving
-from boxcast.sources.outputs import output_path
-from boxcast.sources.tables import write_table
+from boxcast.sources.outputs import publish
 
 # ---------------------------------------------------------------- ingest
 
 
-def _publish(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    path = output_path(spark, f"{name}.parquet")
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
 def team_master(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw team box scores and write the team-game master table."""
-    return _publish(catalog.team_master(spark, folder), spark, "team_master")
+    return publish(catalog.team_master(spark, folder), spark, "team_master")
 
 
 def player_master(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw player box scores, attach bio fields by name, write the player-game master."""
-    return _publish(catalog.player_master(spark, folder), spark, "player_master")
+    return publish(catalog.player_master(spark, folder), spark, "player_master")
 
 
 # ---------------------------------------------------------------- features
@@ -47,7 +40,22 @@ def history_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def extended_team_features(spark: SparkSession, folder: str) -> DataFrame:
     """Team features with 10-game windows, plus-minus, shooting and opponent efficiencies."""
-    return features.extended_team_features(catalog.team_master(spark, folder))
+    return catalog.extended_team_features(spark, folder)
+
+
+def win_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table all home-win models use: one row of pre-game features per game."""
+    return publish(catalog.win_matchups(spark, folder), spark, "win_matchups")
+
+
+def score_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Write pre-game form, matchup interactions and the four score targets of every game."""
+    return publish(catalog.score_matchups(spark, folder), spark, "score_matchups")
+
+
+def score_diff_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Write pre-game features and differences of every game with both scores as targets."""
+    return publish(catalog.score_diff_matchups(spark, folder), spark, "score_diff_matchups")
 
 
 def player_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +66,7 @@ def player_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Player-game modelling rows; also written as the player stats dataset."""
-    return _publish(catalog.player_dataset(spark, folder), spark, "player_stats_dataset")
+    return publish(catalog.player_dataset(spark, folder), spark, "player_stats_dataset")
 
 
 # ---------------------------------------------------------------- serving lookups
@@ -98,12 +106,12 @@ def team_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def win_serving_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Write the recent-games extract the forecast page loads."""
-    return _publish(serving.win_serving_extract(catalog.win_matchups(spark, folder)), spark, "win_serving_extract")
+    return publish(serving.win_serving_extract(catalog.win_matchups(spark, folder)), spark, "win_serving_extract")
 
 
 def player_serving_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Write the recent player rows the projection page loads."""
-    return _publish(serving.player_serving_extract(catalog.player_dataset(spark, folder)), spark, "player_serving_extract")
+    return publish(serving.player_serving_extract(catalog.player_dataset(spark, folder)), spark, "player_serving_extract")
 
 
 def most_recent_n(spark: SparkSession, folder: str, n: int = 200_000) -> DataFrame:
@@ -131,8 +139,9 @@ def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_n(spark: SparkSession, folder: str, n: int = 1_000, seed: int = 42) -> DataFrame:
-    test = S.fraction_split(catalog.win_matchups(spark, folder)).filter(F.col("split") == "test")
-    return S.sample_n(test, n, seed).select("gameid")
+    """``n`` of the games that the date split tests on."""
+    test = S.date_split(catalog.win_matchups(spark, folder)).filter(F.col("split") == "test")
+    return S.sample_n(test.select("gameid"), n, seed)
 
 
 # ---------------------------------------------------------------- summaries

@@ -12,7 +12,9 @@ from __future__ import annotations
 import functools
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from boxcast.sources.tables import write_table
 
 OUTPUT_CONF = "spark.boxcast.outputDir"
 
@@ -39,3 +41,10 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
+
+
+def publish(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` under the output root, replacing earlier output, and read it back."""
+    path = output_path(spark, f"{name}.parquet")
+    write_table(df, path)
+    return spark.read.parquet(path)
