@@ -27,7 +27,7 @@ from typing import Callable
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,12 +187,22 @@ class FittedModel:
             )
         return out.select(*cols, F.col("prediction").alias("pred"))
 
+    def attach(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` with column ``name``: the class-1 probability of a classifier, else the predicted value.
+
+        Several models can so be applied to the same rows in one pass.
+        """
+        values = [F.coalesce(x, F.lit(float("nan"))) for x in self.pre.expressions().values()]
+        out = self.model_stage().transform(df.withColumn(FEATURES, array_to_vector(F.array(*values))))
+        found = vector_to_array(F.col("probability"))[1] if self.task == "classification" else F.col("prediction")
+        return out.select(*[F.col(f"`{c}`") for c in df.columns], found.alias(name))
+
     def model_stage(self):
         return self.pipeline.stages[-1]
 
     def save(self, path: str) -> None:
         """Write the bundle under ``path`` (any Hadoop-compatible folder), replacing earlier output."""
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.builder.getOrCreate()
         self.pipeline.write().overwrite().save(f"{path}/model")
         info = {"name": self.name, "task": self.task, "label": self.label, "pre": self.pre.to_json(), "meta": self.meta}
         spark.createDataFrame([(json.dumps(info),)], "json string").coalesce(1).write.mode("overwrite").text(f"{path}/info")

@@ -68,19 +68,22 @@ def season_holdout(df: DataFrame, test_season: int = 2021, season_col: str = "se
     return out
 
 
+def walk_forward_seasons(df: DataFrame, min_train_seasons: int = 3, season_col: str = "season") -> list[int]:
+    """The seasons that walk-forward folds test on: all after the first ``min_train_seasons``."""
+    seasons = sorted(int(r[0]) for r in df.select(season_col).filter(F.col(season_col).isNotNull()).distinct().collect())
+    if len(seasons) < min_train_seasons + 1:
+        raise EmptySplitError(f"need at least {min_train_seasons + 1} seasons, found {len(seasons)}")
+    return seasons[min_train_seasons:]
+
+
 def walk_forward_folds(df: DataFrame, min_train_seasons: int = 3, season_col: str = "season") -> DataFrame:
     """Expanding folds: each season after the first ``min_train_seasons`` tests on all earlier ones.
 
     The distinct seasons (a handful of values) are read on the driver; each
     row is then expanded to the folds it belongs to, with no join.
     """
-    seasons = sorted(r[0] for r in df.select(season_col).filter(F.col(season_col).isNotNull()).distinct().collect())
-    if len(seasons) < min_train_seasons + 1:
-        raise EmptySplitError(f"need at least {min_train_seasons + 1} seasons, found {len(seasons)}")
-    tests = seasons[min_train_seasons:]
-    out = df.filter(F.col(season_col).isNotNull()).withColumn(
-        "test_season", F.explode(F.array(*[F.lit(int(s)) for s in tests]))
-    )
+    tests = walk_forward_seasons(df, min_train_seasons, season_col)
+    out = df.filter(F.col(season_col).isNotNull()).withColumn("test_season", F.explode(F.array(*[F.lit(s) for s in tests])))
     out = out.filter(F.col(season_col) <= F.col("test_season"))
     return out.withColumn("role", F.when(F.col(season_col) < F.col("test_season"), "train").otherwise("test"))
 

@@ -191,10 +191,12 @@ def with_running_number(
 
 
 def rolling_columns(
-    w: WindowSpec, stats: Sequence[str], windows: Sequence[int], suffix_order: str = "by_window"
+    w: WindowSpec, stats: Sequence[str], windows: Sequence[int], suffix_order: str = "by_window", upto: int = -1
 ) -> dict[str, Column]:
     """Mean (needs 1 value) and sample std (needs 2) of the previous n rows, current row excluded.
 
+    With ``upto=0`` the current row is the last of the n.
+
     ``suffix_order='by_window'`` yields mean_3, std_3, mean_5, std_5 per stat;
     ``'by_kind'`` yields all means then all stds per stat.
     """
@@ -203,12 +205,12 @@ def rolling_columns(
         x = F.col(s).cast("double")
         if suffix_order == "by_window":
             for n in windows:
-                frame = w.rowsBetween(-n, -1)
+                frame = w.rowsBetween(upto + 1 - n, upto)
                 cols[f"{s}_roll_mean_{n}"] = F.avg(x).over(frame)
                 cols[f"{s}_roll_std_{n}"] = F.stddev_samp(x).over(frame)
         else:
             for n in windows:
-                cols[f"{s}_roll_mean_{n}"] = F.avg(x).over(w.rowsBetween(-n, -1))
+                cols[f"{s}_roll_mean_{n}"] = F.avg(x).over(w.rowsBetween(upto + 1 - n, upto))
             for n in windows:
-                cols[f"{s}_roll_std_{n}"] = F.stddev_samp(x).over(w.rowsBetween(-n, -1))
+                cols[f"{s}_roll_std_{n}"] = F.stddev_samp(x).over(w.rowsBetween(upto + 1 - n, upto))
     return cols

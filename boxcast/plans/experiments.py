@@ -10,8 +10,8 @@ written predictions, so a result always matches the table a reader finds.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from typing import Callable, Sequence
+from functools import reduce
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from boxcast.operators import metrics as M
 from boxcast.operators import models as ML
 from boxcast.operators import splits as S
 from boxcast.operators.correlation import correlated_drops
+from boxcast.operators.parallel import run_parallel
 from boxcast.operators.policies import (
     generic_features,
     history_features,
@@ -34,9 +35,6 @@ from boxcast.plans.evaluation import prediction_details
 from boxcast.plans.serving import most_recent_n
 from boxcast.sources.stages import artifact
 
-# Independent fits submitted at once.
-PARALLEL_FITS = 4
-
 # Home-win benchmark models, in the order results list them.
 WIN_BENCHMARK_MODELS = [
     ML.logistic("logistic_regression", C=1.0, max_iter=5000, balanced=True),
@@ -52,14 +50,6 @@ PLAYER_RECENT_ROWS = 200_000
 PLAYER_FOREST_SAMPLE = 100_000
 
 
-def run_parallel(jobs: Sequence[Callable[[], object]], parallelism: int = PARALLEL_FITS) -> list:
-    """Run independent Spark jobs from a thread pool; results keep the input order."""
-    if parallelism <= 1 or len(jobs) <= 1:
-        return [j() for j in jobs]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
-        return list(pool.map(lambda j: j(), jobs))
-
-
 def _train_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.filter(F.col("split") == "train").drop("split"), df.filter(F.col("split") == "test").drop("split")
 
@@ -391,31 +381,44 @@ def multi_target_experiment(spark: SparkSession, folder: str, split_date: str =
 # ---------------------------------------------------------------- walk-forward and comparisons
 
 
-def walk_forward_backtest(spark: SparkSession, folder: str, min_train_seasons: int = 3) -> DataFrame:
-    """Refit an unweighted logistic model per expanding season fold; per-season and mean metrics."""
-    wm = catalog.win_matchups(spark, folder)
-    folds = S.walk_forward_folds(wm, min_train_seasons).persist()
-    feats = history_features(wm)
-    seasons = sorted(r[0] for r in folds.select("test_season").distinct().collect())
-    spec = ML.logistic("logistic_regression", C=1.0, max_iter=2000)
-
-    def one(season: int) -> DataFrame:
-        fold = folds.filter(F.col("test_season") == season)
-        train = fold.filter((F.col("role") == "train") & F.col("home_win").isNotNull()).persist()
-        m = ML.fit_model(spec, train, feats, "home_win", drop_empty=True, scale=True)
-        test = fold.filter((F.col("role") == "test") & F.col("home_win").isNotNull())
-        return m.score(test, ["gameid", "home_win"]).withColumn("test_season", F.lit(season))
-
-    scored = run_parallel([lambda s=s: one(s) for s in seasons])
-    long = scored[0]
-    for s in scored[1:]:
-        long = long.unionByName(s)
-    per = M.classification_metrics(long, "home_win", "prob", "pred", ["test_season"])
-    per = per.select(F.col("test_season").cast("int"), "accuracy", "f1", "roc_auc", "log_loss").persist()
-    mean = per.agg(
-        F.lit(None).cast("int").alias("test_season"), *[F.avg(c).alias(c) for c in ("accuracy", "f1", "roc_auc", "log_loss")]
-    )
-    return per.unionByName(mean)
+def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-win forecasts of every labelled game in each test season, by a logistic model refitted on all earlier seasons.
+
+    Columns test_season, gameid, home_win, pred and prob. Models and forecasts
+    are written once; the reports below read them.
+    """
+
+    def build(path: str) -> None:
+        wm = catalog.win_matchups(spark, folder)
+        feats = history_features(wm)
+        games = wm.filter(F.col("season").isNotNull()).select("gameid", "season", "home_win", *feats).persist()
+        spec = ML.logistic("logistic_regression", C=1.0, max_iter=2000)
+
+        def one(season: int) -> DataFrame:
+            labelled = games.filter(F.col("home_win").isNotNull())
+            m = ML.fit_model(spec, labelled.filter(F.col("season") < season), feats, "home_win", drop_empty=True, scale=True)
+            m.save(f"{path}/models/{season}")
+            scored = m.score(labelled.filter(F.col("season") == season), ["gameid", "home_win"])
+            return scored.select(F.lit(season).cast("int").alias("test_season"), "gameid", "home_win", "pred", "prob")
+
+        scored = run_parallel([lambda s=s: one(s) for s in S.walk_forward_seasons(games)])
+        reduce(DataFrame.unionByName, scored).write.parquet(f"{path}/predictions")
+        games.unpersist()
+
+    return spark.read.parquet(f"{artifact(spark, folder, 'walk_forward', build)}/predictions")
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics of the refitted logistic model per walk-forward season, and their means."""
+    names = ["accuracy", "f1", "roc_auc", "log_loss"]
+    per = M.classification_metrics(walk_forward_predictions(spark, folder), "home_win", "prob", "pred", ["test_season"]).select("test_season", *names)
+    return per.unionByName(per.agg(F.lit(None).cast("int").alias("test_season"), *[F.avg(c).alias(c) for c in names]))
+
+
+def walk_forward_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the refitted model's probabilities match what happened, per walk-forward season in ten bins."""
+    table = M.calibration_table(walk_forward_predictions(spark, folder), "home_win", "prob", ["test_season"])
+    return table.select("test_season", "bin", "rows", "mean_predicted", "observed_rate")
 
 
 def win_model_comparison(spark: SparkSession, folder: str, split_date: str = S.DEFAULT_SPLIT_DATE) -> DataFrame:

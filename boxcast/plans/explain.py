@@ -118,8 +118,11 @@ def permutation_importance(
     order. Both positions are global ranks computed per bucket plus bucket
     offsets (no single-partition sort). All (repeat, feature) variants are
     scored in one pass and their AUCs computed by one grouped aggregation.
+    Features that no tree splits on can't change a score, so they get 0
+    without being scored.
     """
     feats = model.features
+    read = [j for j, v in enumerate(model.model_stage().featureImportances.toArray()) if v > 0] or [0]
     rows = model.pre.transform(df.filter(F.col(label).isNotNull()), [key, label]).select(
         key, label, F.array(*[F.col(f"`{c}`") for c in feats]).alias("__x")
     )
@@ -134,7 +137,8 @@ def permutation_importance(
     pairs = rows.select(key, label, "__x", "__pos").join(donors, "__pos")
     # One variant per (repeat, feature), carrying only the donor's value for that feature.
     n = len(feats)
-    exploded = pairs.select(key, label, "r", "__x", F.posexplode("__dx").alias("f", "__v"))
+    changed = F.explode(F.transform(F.array(*[F.lit(j) for j in read]), lambda j: F.struct(j.alias("f"), F.get("__dx", j).alias("__v"))))
+    exploded = pairs.select(key, label, "r", "__x", changed.alias("__c")).select(key, label, "r", "__x", "__c.*")
     f = F.col("f").cast("int")
     # Swap one element with slices and concatenation (compiled expressions, no per-element lambda).
     swapped = F.concat(F.slice("__x", F.lit(1), f), F.array(F.col("__v")), F.slice("__x", f + 2, F.lit(n) - f - 1))
@@ -149,7 +153,8 @@ def permutation_importance(
     drops = shuffled.select("f", (F.lit(base_auc) - F.col("roc_auc")).alias("drop"))
     names = df.sparkSession.createDataFrame([(j, c) for j, c in enumerate(feats)], "f int, feature string")
     agg = drops.groupBy("f").agg(F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std"))
-    return agg.join(F.broadcast(names), "f").select("feature", "importance_mean", "importance_std")
+    value = lambda name: F.coalesce(name, F.lit(0.0)).alias(name)
+    return names.join(agg, "f", "left").select("feature", value("importance_mean"), value("importance_std"))
 
 
 # ---------------------------------------------------------------- the forest of record

@@ -14,7 +14,7 @@ from boxcast.operators import splits as S
 from boxcast.operators.correlation import correlated_drops
 from boxcast.operators.policies import history_features, prune_candidates, win_feature_status
 from boxcast.operators.preprocess import Preprocessor, balanced_weights, empty_features, long_values
-from boxcast.plans import catalog, features, serving
+from boxcast.plans import catalog, features, matchups, serving
 from boxcast.sources.outputs import publish
 
 # ---------------------------------------------------------------- ingest
@@ -69,6 +69,11 @@ def player_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return publish(catalog.player_dataset(spark, folder), spark, "player_stats_dataset")
 
 
+def unmatched_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Games the win models never see, with the reason."""
+    return matchups.unmatched_games(catalog.team_master(spark, folder), catalog.win_matchups(spark, folder))
+
+
 # ---------------------------------------------------------------- serving lookups
 
 

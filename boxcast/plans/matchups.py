@@ -105,3 +105,18 @@ def score_matchups(team_features: DataFrame) -> DataFrame:
     side = [f"home_{c}" for c in feats] + [f"away_{c}" for c in feats]
     out = m.select("gameid", "date", "season", *side, *extra.keys(), "home_pts", "away_pts", "point_spread", "total_points")
     return null_non_finite(out)
+
+
+def unmatched_games(team_master: DataFrame, win_matchups: DataFrame) -> DataFrame:
+    """Every game without a row in ``win_matchups``: its rows and teams in the master table, and the first reason that holds."""
+    side = lambda name: F.count_if(F.col("team") == F.col(name)) == 1
+    games = team_master.groupBy("gameid").agg(
+        F.count(F.lit(1)).alias("team_rows"), F.count_distinct("team").alias("teams"), (side("home") & side("away")).alias("sides")
+    )
+    reason = (
+        F.when(F.col("teams") <= 1, "no opponent")
+        .when(F.col("team_rows") > 2, "repeated rows")
+        .when(~F.col("sides"), "side missing")
+        .otherwise("sides disagree")
+    )
+    return games.join(win_matchups.select("gameid"), "gameid", "left_anti").select("gameid", "team_rows", "teams", reason.alias("reason"))

@@ -29,8 +29,8 @@ NAME_BROADCAST_ROWS = 5_000_000
 VALID_PATTERN = "try_reflect('java.util.regex.Pattern', 'compile', query) IS NOT NULL"
 
 
-# Plain-text searches: letters, digits, blanks, apostrophes and hyphens, at least one trigram long.
-LITERAL_QUERY = r"^[A-Za-z0-9 '\-]{3,}$"
+# Searches that the trigram index can answer: plain text, in which a dot stands for any character.
+INDEXED_QUERY = r"^[A-Za-z0-9 '.\-]{3,}$"
 ASCII_TEXT = r"^[\x00-\x7F]*$"
 
 
@@ -40,6 +40,11 @@ def _trigrams(text: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(low) - 2), lambda i: F.substring(low, i, 3)))
 
 
+def _required_trigrams(query: Column) -> Column:
+    """Trigrams that every match of an indexed search contains; none for other searches."""
+    return F.when(query.rlike(INDEXED_QUERY), F.filter(_trigrams(query), lambda gram: ~gram.contains("."))).otherwise(F.array().cast("array<string>"))
+
+
 def search_players(lookups: DataFrame, player_master: DataFrame) -> DataFrame:
     """For each search, the distinct non-null player names matching its text, ranked by name.
 
@@ -48,13 +53,12 @@ def search_players(lookups: DataFrame, player_master: DataFrame) -> DataFrame:
     matches nothing. With a team filter only names seen on that team count
     (an equi-join on team).
 
-    Without a team filter, plain-text searches (see ``LITERAL_QUERY``) against
-    plain ASCII names are found through a trigram index instead of testing
-    every name: each search joins only the names holding its rarest trigram,
-    which are then checked by case-insensitive containment (for such text
-    exactly what the pattern match does). The remaining searches (patterns,
-    short text) and names (non-ASCII) are tested pairwise against the
-    size-checked, broadcast distinct name list.
+    Without a team filter, searches for text (see ``INDEXED_QUERY``) that every
+    match must hold at least three characters of in a row go through a trigram
+    index: each joins only the ASCII names with its rarest trigram and tests
+    those. The remaining searches (other patterns, short text) and names
+    (non-ASCII) are tested pairwise against the size-checked, broadcast
+    distinct name list.
     """
     req = lookups.select(
         F.col("REQUEST_ID").alias("request_id"), F.col("QUERY").alias("query"), F.col("TEAM").alias("req_team")
@@ -68,7 +72,7 @@ def search_players(lookups: DataFrame, player_master: DataFrame) -> DataFrame:
     ).filter(matches)
 
     any_team = req.filter(F.col("req_team").isNull())
-    literal = F.col("query").rlike(LITERAL_QUERY)
+    indexed = F.size(_required_trigrams(F.col("query"))) > 0
     distinct_names = names.select("player").distinct()
     is_ascii = F.col("player").rlike(ASCII_TEXT)
     # Trigram index of the ASCII names, and how many names hold each trigram.
@@ -77,19 +81,19 @@ def search_players(lookups: DataFrame, player_master: DataFrame) -> DataFrame:
         .select("player", F.explode(_trigrams(F.col("player"))).alias("gram"))
     )
     gram_names = index.groupBy("gram").agg(F.count(F.lit(1)).alias("__names"))
-    wanted = any_team.filter(literal).select("request_id", "query", F.explode(_trigrams(F.col("query"))).alias("gram"))
-    rarest = wanted.join(gram_names, "gram", "inner").groupBy("request_id", "query").agg(
+    wanted = any_team.select("request_id", "__pattern", F.explode(_required_trigrams(F.col("query"))).alias("gram"))
+    rarest = wanted.join(gram_names, "gram", "inner").groupBy("request_id", "__pattern").agg(
         F.min_by("gram", "__names").alias("gram")
     )
-    by_index = rarest.join(index, "gram", "inner").filter(F.instr(F.lower("player"), F.lower("query")) > 0)
+    by_index = rarest.join(index, "gram", "inner").filter(matches)
 
     other_names = broadcast_if_small(distinct_names.filter(~is_ascii), NAME_BROADCAST_ROWS)
     all_names = broadcast_if_small(distinct_names, NAME_BROADCAST_ROWS)
-    literal_rest = any_team.filter(literal).join(other_names, matches, "inner")
-    patterns = any_team.filter(~literal).join(all_names, matches, "inner")
+    indexed_rest = any_team.filter(indexed).join(other_names, matches, "inner")
+    patterns = any_team.filter(~indexed).join(all_names, matches, "inner")
 
     hits = by_team.select("request_id", "player")
-    for part in (by_index, literal_rest, patterns):
+    for part in (by_index, indexed_rest, patterns):
         hits = hits.unionByName(part.select("request_id", "player"))
     hits = hits.distinct()
     w = Window.partitionBy("request_id").orderBy("player")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -36,3 +37,20 @@ def test_medians_are_exact_for_odd_and_even_counts(spark):
     odd = spark.range(0, 20001).select(F.col("id").cast("double").alias("x"))
     assert train_medians(odd, ["x"]) == {"x": 10000.0}
     assert train_medians(odd.filter("x > 0"), ["x"]) == {"x": 10000.5}
+
+
+def test_moments_and_medians_equal_plain_ones(spark):
+    columns = {
+        "tied": [1.0] * 40 + [2.0] * 41, "wide": [(-1.0) ** i * 10.0**i for i in range(81)], "level": [1e9 + i / 7 for i in range(81)],
+        "some": [None, float("nan"), float("inf")] * 27, "few": [None] * 79 + [3.0, 8.0], "one": [5.5] * 81,
+    }
+    table = spark.createDataFrame(list(zip(*columns.values(), strict=True)), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    pre = Preprocessor.fit(table, list(columns), drop_constant=True)
+    assert (pre.dropped_empty, pre.dropped_constant, pre.features) == (["some"], ["one"], ["tied", "wide", "level", "few"])
+    for c in pre.features:
+        known = [v for v in columns[c] if v is not None]
+        filled = known + [statistics.median(known)] * (81 - len(known))
+        assert pre.medians[c] == statistics.median(known)
+        assert math.isclose(pre.means[c], statistics.fmean(filled), rel_tol=1e-9)
+        assert math.isclose(pre.scales[c], statistics.pstdev(filled), rel_tol=1e-6)
+    assert train_medians(table.limit(0), ["one"]) == {"one": None}

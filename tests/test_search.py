@@ -17,6 +17,7 @@ SEARCHES = [
     (6, "T.J.", None), (7, "", None), (8, None, None), (9, "[", None), (10, "o'ne", None), (11, "nobody here", None),
     (12, "ana-m", "Comets"), (13, "rooks", None), (14, "Bo", "Owls"), (15, "  pad", None), (16, "^j", None),
     (17, "brooks", "Nowhere"), (18, "lvarez", None),
+    (19, "reed.jr", None), (20, "...", None), (21, "j.l", None), (22, "t.nner", None), (23, "brooks.", None),
 ]
 
 

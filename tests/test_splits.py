@@ -50,3 +50,13 @@ def test_walk_forward_folds_expand(spark):
     got = {(r["test_season"], r["role"]): r["n"] for r in folds.groupBy("test_season", "role").agg(F.count("*").alias("n")).collect()}
     assert got[(2019, "train")] == 20 and got[(2019, "test")] == 20
     assert got[(2020, "train")] == 40 and got[(2020, "test")] == 11
+
+
+def test_sample_n_narrows_to_the_last_slice(spark, monkeypatch):
+    monkeypatch.setattr(S, "LAST_SLICE_ROWS", 1)
+    rows = spark.range(20_000).select(F.col("id").alias("gameid"))
+    hashes = rows.select("gameid", F.xxhash64(F.lit(7), "gameid").alias("h")).orderBy("h").limit(5_000)
+    got = sorted(r["gameid"] for r in S.sample_n(rows, 5_000, 7).collect())
+    assert got == sorted(r["gameid"] for r in hashes.collect())
+    same = spark.createDataFrame([(1,)] * 30, "gameid long")
+    assert S.sample_n(same, 12).count() == 12 and S.sample_n(same, 0).count() == 0
