@@ -5,8 +5,8 @@ Linear models are fitted on standardized inputs (see
 standardization off, and their penalties are converted so the fitted
 coefficients equal those of the usual textbook objectives:
 
-* logistic regression with inverse strength ``C``: ``regParam = 1 / (C * W)``
-  with ``W`` the total training weight (the row count when unweighted);
+* logistic regression with inverse strength ``C`` on the summed loss is fitted
+  by Newton's method (:mod:`boxcast.operators.newton`);
 * ridge with strength ``alpha`` on the summed squared error:
   ``regParam = alpha * sd(y) / n``;
 * elastic net with strength ``alpha`` and L1 share ``rho`` on the mean
@@ -25,13 +25,13 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxcast.operators.newton import NewtonLogistic
 from boxcast.operators.preprocess import Preprocessor, balanced_weights
 from boxcast.session import checkpoint_dir
 
@@ -68,10 +68,7 @@ def _weight(balanced: bool) -> dict:
 
 def logistic(name: str = "logistic_regression", C: float = 1.0, max_iter: int = 2000, balanced: bool = False) -> ModelSpec:
     def build(s: TrainStats, label: str):
-        return LogisticRegression(
-            featuresCol=FEATURES, labelCol=label, regParam=1.0 / (C * s.weight_total), elasticNetParam=0.0,
-            standardization=False, maxIter=max_iter, tol=1e-6, family="binomial", **_weight(balanced),
-        )
+        return NewtonLogistic(FEATURES, label, WEIGHT if balanced else None, 1.0 / C, max_iter)
 
     return ModelSpec(name, "classification", build, balanced, "linear")
 
@@ -178,8 +175,8 @@ class FittedModel:
         return self.pre.features
 
     def score(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        out = self.pipeline.transform(self.pre.transform(df, keep))
         cols = [F.col(f"`{k}`") for k in keep]
+        out = self.pipeline.transform(df.select(*cols, array_to_vector(self.pre.values()).alias(FEATURES)))
         if self.task == "classification":
             return out.select(
                 *cols, F.col("prediction").cast("int").alias("pred"),
@@ -192,8 +189,7 @@ class FittedModel:
 
         Several models can so be applied to the same rows in one pass.
         """
-        values = [F.coalesce(x, F.lit(float("nan"))) for x in self.pre.expressions().values()]
-        out = self.model_stage().transform(df.withColumn(FEATURES, array_to_vector(F.array(*values))))
+        out = self.model_stage().transform(df.withColumn(FEATURES, array_to_vector(self.pre.values())))
         found = vector_to_array(F.col("probability"))[1] if self.task == "classification" else F.col("prediction")
         return out.select(*[F.col(f"`{c}`") for c in df.columns], found.alias(name))
 
@@ -243,12 +239,11 @@ def fit_model(
         pre = Preprocessor.fit(rows, features, **pre_options)
     if spec.balanced:
         rows = balanced_weights(rows, label, WEIGHT)
-    keep = [label] + ([WEIGHT] if spec.balanced else [])
-    x = pre.transform(rows, keep).withColumn(label, F.col(label).cast("double"))
+    weight = [WEIGHT] if spec.balanced else []
+    x = rows.select(F.col(label).cast("double").alias(label), *weight, array_to_vector(pre.values()).alias(FEATURES))
     stats = train_stats(x, label, WEIGHT if spec.balanced else None)
-    assembler = VectorAssembler(inputCols=pre.features, outputCol=FEATURES, handleInvalid="keep")
     estimator = spec.build(stats, label)
     parts = max(1, -(-stats.rows // ROWS_PER_PARTITION[spec.family]))
-    pipeline = Pipeline(stages=[assembler, estimator]).fit(x.repartition(parts))
+    pipeline = Pipeline(stages=[estimator]).fit(x.repartition(parts))
     meta = {"train_rows": stats.rows}
     return FittedModel(spec.name, spec.task, label, pre, pipeline, meta)

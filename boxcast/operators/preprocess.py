@@ -84,6 +84,17 @@ class Preprocessor:
             out[c] = x
         return out
 
+    def values(self) -> Column:
+        """All transformed features as one array, NaN where a value is missing.
+
+        One expression over the array instead of one per feature keeps plans short.
+        """
+        numbers = lambda of, default: F.array(*[F.lit(float(default if of.get(c) is None else of[c])) for c in self.features])
+        fill, mean, scale = numbers(self.medians, "nan"), numbers(self.means, 0), numbers(self.scales, 1)
+        finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+        raw = F.array(*[F.col(f"`{c}`").cast("double") for c in self.features])
+        return F.transform(raw, lambda x, i: (F.coalesce(finite(x), F.get(fill, i)) - F.get(mean, i)) / F.get(scale, i))
+
     def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """``keep`` columns followed by the transformed features; missing features raise."""
         missing = [c for c in self.features if c not in df.columns]
