@@ -75,8 +75,8 @@ def plan_mix(
     hash, again and again until its target is met, so the words taken differ
     from it by half a document at most. Reruns give the same plan. Empty
     documents are taken without adding words, a source of them has target 0;
-    repeated rows take turns of their own. Only one row per source reaches
-    the driver.
+    repeated rows take turns of their own. A column that is called ``mix``
+    already is replaced. Only one row per source reaches the driver.
     """
     name = F.when(F.col(source).isNull(), "n").otherwise(F.concat(F.lit("s"), F.col(source)))
     order = F.xxhash64(F.col(key).cast("string"), F.lit("mix"))

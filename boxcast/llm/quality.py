@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from boxcast.llm.text import WHITE_SPACE, words
 from boxcast.sources.tables import load
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in a is that it for on was be with as by this are or from at not have which "
-    "de la le et les des en un une du que est pour qui dans par sur au plus pas "
-    "der die und das den von zu mit sich auf für ist im dem nicht ein eine als auch es "
-    "el los y las se del con por para su al lo como más"
-).split()
+# Frequent function words by language code.
+STOP_WORDS = {
+    "en": "the of and to in a is that it for on was be with as by this are or from at not have which",
+    "fr": "de la le et les des en un une du que est pour qui dans par sur au plus pas",
+    "de": "der die und das den von zu mit sich auf für ist im dem nicht ein eine als auch es",
+    "es": "de la que el en y a los se del las un por con para su al lo como más",
+}
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,14 @@ def _repeat_words(ws: Column) -> Column:
     return F.when(n_windows < 2, 0).otherwise(_let(windows, from_hashes))
 
 
-def measures(text: Column) -> Column:
-    """The counts that rules are built on, as one struct of longs; null text has none of anything."""
+def measures(text: Column, language: Column, stop_words: dict[str, str] = STOP_WORDS) -> Column:
+    """The counts that rules are built on, as one struct of longs; null text has none of anything.
+
+    Stop words of all listed languages count, as texts mix them; for a text
+    whose language isn't listed their number is null.
+    """
     text = F.coalesce(text, F.lit(""))
+    listed = sorted({word for line in stop_words.values() for word in line.split()})
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def counts(ws: Column, ls: Column) -> Column:
@@ -90,7 +95,7 @@ def measures(text: Column) -> Column:
             "n_lines": F.size(ls),
             "n_dup_lines": F.size(ls) - F.size(F.array_distinct(ls)),
             "n_repeat_words": _repeat_words(ws),
-            "n_stop_words": F.size(F.filter(ws, lambda w: F.lower(w).isin(STOP_WORDS))),
+            "n_stop_words": F.when(language.isin(list(stop_words)), F.size(F.filter(ws, lambda w: F.lower(w).isin(listed)))),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
 
@@ -117,31 +122,42 @@ def failed_rules(counts: Column, rules: tuple[Rule, ...]) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """``documents`` with struct column ``quality``: the counts, ``base_failed``, ``failed`` and ``kept``.
-
-    A text that breaks a base rule (under 50 words, or over half of its words
-    in repeated three-word windows) is never kept; others are judged by
-    ``rules``. A null or empty text has no words and fails. Each row is judged
-    alone, so repeated rows get the same verdict and an empty table stays empty.
-    """
+def _verdict(documents: DataFrame, rules: tuple[Rule, ...], text: str, language: str, stop_words: dict[str, str]) -> Column:
     judged = lambda m: F.struct(
         *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         (F.size(failed_rules(m, BASE_RULES)) > 0).alias("base_failed"),
         F.concat(failed_rules(m, BASE_RULES), failed_rules(m, rules)).alias("failed"),
     )
-    return documents.withColumn("quality", _let(measures(F.col(text)), judged)).withColumn(
+    spoken = F.col(language) if language in documents.columns else F.lit(None).cast("string")
+    return _let(measures(F.col(text), spoken, stop_words), judged)
+
+
+def judge(
+    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", language: str = "lang", stop_words: dict[str, str] = STOP_WORDS
+) -> DataFrame:
+    """``documents`` with struct column ``quality``: the counts, ``base_failed``, ``failed`` and ``kept``.
+
+    A text that breaks a base rule (under 50 words, or over half of its words
+    in repeated three-word windows) is never kept; others are judged by
+    ``rules``. The stop word rule is left out where ``stop_words`` has no list
+    for the text's language, or the language is unknown. A null or empty text
+    has no words and fails. Each row is judged alone, so repeated rows get the
+    same verdict and an empty table stays empty. A column that is called
+    ``quality`` already is replaced.
+    """
+    return documents.withColumn("quality", _verdict(documents, rules, text, language, stop_words)).withColumn(
         "quality", F.col("quality").withField("kept", F.size("quality.failed") == 0)
     )
 
 
-def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass every rule, columns unchanged."""
-    columns = [F.col(f"`{c}`") for c in documents.columns]
-    return judge(documents, rules).filter("quality.kept").select(columns)
+def keep_good(
+    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", language: str = "lang", stop_words: dict[str, str] = STOP_WORDS
+) -> DataFrame:
+    """The documents that pass every rule (see ``judge``), all columns unchanged."""
+    return documents.filter(F.size(_verdict(documents, rules, text, language, stop_words)["failed"]) == 0)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document."""
-    documents = load(spark, folder, "documents").select("doc_id", "text")
+    documents = load(spark, folder, "documents").select("doc_id", "text", "lang")
     return judge(documents).select("doc_id", "quality.*")

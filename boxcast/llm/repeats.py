@@ -205,13 +205,15 @@ def without_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id",
     """``documents`` with repeated passages cut from ``text``, and columns n_words (before) and n_removed.
 
     The words that stay are joined by one blank; see ``find_repeats`` for what goes.
+    Columns that are called n_words or n_removed already are replaced.
     """
-    ranges = find_repeats(documents, window, key, text).withColumnRenamed("key", "repeat_key").hint("merge")
-    split = documents.join(ranges, F.col(key) == F.col("repeat_key"), "left").withColumn("repeat_words", words(F.col(text)))
-    gone = F.aggregate("ranges", F.lit(0), lambda total, r: total + r["end"] - r["start"])
-    kept = F.when(F.col("ranges").isNull(), F.col("repeat_words")).otherwise(words_outside(F.col("repeat_words"), F.col("ranges")))
-    others = [F.array_join(kept, " ").alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns]
-    return split.select(*others, F.size("repeat_words").cast("long").alias("n_words"), F.coalesce(gone, F.lit(0)).cast("long").alias("n_removed"))
+    found = find_repeats(documents, window, key, text).toDF("repeat_key", "repeat_ranges").hint("merge")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.col(f"`{key}`").alias("key"), words(F.col(f"`{text}`")).alias("words"))
+    split = rows.join(found, F.col("key") == F.col("repeat_key"), "left")
+    gone = F.aggregate("repeat_ranges", F.lit(0), lambda total, r: total + r["end"] - r["start"])
+    kept = F.when(F.col("repeat_ranges").isNull(), F.col("words")).otherwise(words_outside(F.col("words"), F.col("repeat_ranges")))
+    others = [(F.array_join(kept, " ") if c == text else F.col("document")[c]).alias(c) for c in documents.columns if c not in ("n_words", "n_removed")]
+    return split.select(*others, F.size("words").cast("long").alias("n_words"), F.coalesce(gone, F.lit(0)).cast("long").alias("n_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

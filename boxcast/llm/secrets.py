@@ -78,7 +78,8 @@ def label_secrets(
     more distinct owners. Exact copies of a text count as one repository, and
     ``repositories`` says how many distinct texts hold the value. Bare tokens
     that are examples are left out. Null and empty texts have no secrets; a
-    null owner counts as one owner; repeated rows are labelled alike.
+    null owner counts as one owner; repeated rows are labelled alike. A column
+    that is called ``secrets`` already is left out.
     """
     keep = keep or [c for c in documents.columns if c != "secrets"]
     row = documents.select(
@@ -127,10 +128,11 @@ def redact(documents: DataFrame, owner: str = "source", text: str = "text") -> D
 
     Copied examples are masked too: a credential that leaked widely can't be told from one.
     """
-    found = label_secrets(documents, owner, text)
+    row = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.col(f"`{owner}`").alias("owner"), F.col(f"`{text}`").alias("text"))
+    found = label_secrets(row, "owner", "text", keep=["document", "text"])
     secret = F.size("secrets") > 0
-    masked = found.filter(secret).withColumn(text, _masked(F.col(text), F.col("secrets")))
-    return masked.unionByName(found.filter(~secret)).select([F.col(f"`{c}`") for c in documents.columns])
+    masked = found.filter(secret).withColumn("text", _masked(F.col("text"), F.col("secrets"))).unionByName(found.filter(~secret))
+    return masked.select([(F.col("text") if c == text else F.col("document")[c]).alias(c) for c in documents.columns])
 
 
 def _listed(spans: Column) -> Column:

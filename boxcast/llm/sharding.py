@@ -100,7 +100,9 @@ def shard_evenly(documents: DataFrame, size: Column, shards: int = 40, key: str
     except where a boundary or a group larger than a shard makes it
     impossible. Only rows equal in both ``key`` and ``text`` can't be told
     apart and share a shard. Null texts and keys hash like any other value,
-    an empty table stays empty, and reruns give the same shards.
+    an empty table stays empty, and reruns with the same number of shuffle
+    partitions give the same shards. Columns that are called shard or slot
+    already are replaced.
     """
     columns = [F.col(f"`{c}`") for c in documents.columns if c not in ("shard", "slot")]
     rows = documents.select(F.struct(*columns).alias("document"), size.cast("long").alias("size"), shard_key(F.col(text), F.col(key)).alias("key"))

@@ -18,8 +18,8 @@ from boxcast.llm.components import smallest_reachable
 from boxcast.llm.scratch import written
 from boxcast.sources.tables import load
 
-#: Pivots that describe a vector, and how many of them candidates share at least.
-NAMED, SHARED = 10, 2
+#: Pivots that describe a vector.
+NAMED = 10
 #: Vectors for each pivot, and the most pivots: what the driver and each worker hold.
 VECTORS_PER_PIVOT, MOST_PIVOTS = 64, 2**15
 #: Pivots are less similar to each other than links by this much, so a dense group of vectors has few of its own.
@@ -70,7 +70,6 @@ def _links_of_list(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
     named, units = np.stack(rows["named"]), _units(rows["vector"])
     names, places = np.unique(named, return_inverse=True)
-    enough = min(SHARED, named.shape[1])
     links = np.zeros(len(rows), np.int64)
     marks = None
     found = []
@@ -86,13 +85,13 @@ def _links_of_list(rows: pd.DataFrame, least: float) -> pd.DataFrame:
                 marks = np.zeros((len(rows), len(names)), np.float32)
                 np.put_along_axis(marks, places.reshape(named.shape), np.where(named < pivot, NAMED, 1).astype(np.float32), axis=1)
             shared = marks[part] @ marks[right].T
-            a, b = np.nonzero(near & (shared >= enough) & (shared <= NAMED))
+            a, b = np.nonzero(near & (shared <= NAMED))
             x, y = part[a], right[b]
         else:
             a, b = np.nonzero(near)
             x, y = part[a], right[b]
             shared = (named[x][:, :, None] == named[y][:, None, :]).any(axis=2)
-            own = (shared.sum(axis=1) >= enough) & (np.where(shared, named[x], MOST_PIVOTS).min(axis=1) == pivot)
+            own = np.where(shared, named[x], MOST_PIVOTS).min(axis=1) == pivot
             x, y = x[own], y[own]
         np.add.at(links, x, copies[y])
         np.add.at(links, y, copies[x])

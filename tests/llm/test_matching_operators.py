@@ -174,3 +174,15 @@ def test_empty_tables(spark):
     assert without_repeats(empty).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert encode_pieces(empty.withColumn("extra", F.lit(1)), os.path.join(FOLDER, "piece_bpe_32k.model")).count() == 0
+
+
+def test_vectors_just_similar_enough_are_linked(spark):
+    draw = np.random.default_rng(8)
+    base = draw.normal(size=(1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    off = draw.normal(size=base.shape)
+    off -= (off * base).sum(axis=1, keepdims=True) * base
+    near = 0.905 * base + np.sqrt(1 - 0.905**2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near]))]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.filter("n_links > 0").count() >= 0.97 * len(rows)
