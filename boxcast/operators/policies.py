@@ -24,6 +24,13 @@ SCORE_SAME_GAME_SUFFIXES = [
     "tov", "stl", "blk", "pf", "possessions", "off_rating", "def_rating", "net_rating", "ts_proxy", "win",
 ]
 
+# Audit of the score table: name parts and endings of statistics that only exist once the game is played.
+AUDIT_PARTS = ["opp_pts", "plus_minus"]
+AUDIT_ENDINGS = ["_pts", "_reb", "_ast", "_tov", "_stl", "_blk", "_fga", "_fta", "_fgm", "_ftm"]
+
+# Results that the win report's input table leaves out.
+REPORT_DROPPED = ["home_win", "home_pts", "away_pts", "home_score", "away_score", "home_plus_minus", "away_plus_minus"]
+
 # Correlation pruning: fragments that drop a non-history column.
 PRUNE_BLOCKED = ["win", "result", "home_pts", "away_pts", "point_spread", "total_points", "plus_minus"]
 
@@ -96,3 +103,19 @@ def generic_features(df: DataFrame, drop: list[str] | None = None, drop_win_name
     """Numeric columns minus ``drop``, optionally minus any name containing 'win' (any case)."""
     drop = set(drop or [])
     return [c for c in numeric_names(df) if c not in drop and not (drop_win_names and "win" in c.lower())]
+
+
+def score_column_status(columns: list[str]) -> list[tuple[str, str]]:
+    """(column, 'target' | 'suspicious' | 'clean') for every column of a score table, by name alone."""
+
+    def status(c: str) -> str:
+        if c in SCORE_TARGETS:
+            return "target"
+        return "suspicious" if any(p in c for p in AUDIT_PARTS) or c.endswith(tuple(AUDIT_ENDINGS)) else "clean"
+
+    return [(c, status(c)) for c in columns]
+
+
+def report_features(df: DataFrame) -> list[str]:
+    """Numeric columns without the game's results; ids, season and the away label stay."""
+    return generic_features(df, REPORT_DROPPED, drop_win_names=False)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -421,6 +422,35 @@ def walk_forward_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("test_season", "bin", "rows", "mean_predicted", "observed_rate")
 
 
+def corrected_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Each season's home-win probabilities, corrected by how those of all earlier seasons turned out.
+
+    ``forecasts`` has test_season, gameid, home_win and prob; rows without a
+    label don't count. The correction is isotonic: the function that never
+    falls as the probability rises and fits the earlier results best, linear
+    between known probabilities and level outside them. The first season has
+    nothing to learn from and gives no rows.
+    """
+    games = forecasts.filter(F.col("home_win").isNotNull()).withColumn("home_win", F.col("home_win").cast("double"))
+    seasons = sorted(r[0] for r in games.select("test_season").distinct().collect())
+    learner = IsotonicRegression(featuresCol="prob", labelCol="home_win", predictionCol="corrected")
+
+    def one(season: int) -> DataFrame:
+        return learner.fit(games.filter(F.col("test_season") < season)).transform(games.filter(F.col("test_season") == season))
+
+    corrected = run_parallel([lambda s=s: one(s) for s in seasons[1:]])
+    corrected = reduce(DataFrame.unionByName, corrected) if corrected else games.withColumn("corrected", F.col("prob")).limit(0)
+    return corrected.select(
+        "gameid", "test_season", F.col("home_win").cast("int").alias("home_win"), F.col("prob").alias("raw_probability"),
+        F.col("corrected").alias("calibrated_probability"),
+    )
+
+
+def calibrated_win_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward home-win probabilities, so corrected that games forecast at 70 % are won about that often."""
+    return corrected_forecasts(walk_forward_predictions(spark, folder))
+
+
 def win_model_comparison(spark: SparkSession, folder: str, split_date: str = S.DEFAULT_SPLIT_DATE) -> DataFrame:
     """Logistic, forest and boosted home-win models on a date split: accuracy, F1 and Brier score."""
     specs = [

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from boxcast.operators import metrics as M
 from boxcast.operators import models as ML
 from boxcast.operators import splits as S
-from boxcast.operators.policies import win_features
+from boxcast.operators.parallel import run_parallel
+from boxcast.operators.policies import player_features, win_features
 from boxcast.operators.preprocess import Preprocessor
 from boxcast.operators.treeshap import forest_attributions, load_forest
 from boxcast.operators.windows import with_running_number
@@ -31,6 +32,8 @@ from boxcast.sources.outputs import publish
 from boxcast.sources.stages import artifact, stage
 
 WIN_FOREST = ML.forest_classifier("random_forest", trees=400, depth=14, leaf=4, balanced=True)
+PLAYER_FOREST = ML.forest_regressor("random_forest", trees=60, depth=10, leaf=10)
+PLAYER_TARGETS = ["pts", "reb", "ast"]
 # Games in the explained sample.
 EXPLAINED_ROWS = 1_000
 TOP_IMPORTANCES = 20
@@ -230,6 +233,41 @@ def forest_waterfalls(spark: SparkSession, folder: str) -> DataFrame:
     return waterfall(attributions, "gameid", F.lit(attributions.select("base_value").first()[0]))
 
 
+def waterfall_of_game(spark: SparkSession, folder: str, gameid: int | None = None) -> DataFrame:
+    """Waterfall lines of one explained game (all of them without ``gameid``), each with the value that the forest read.
+
+    A game that isn't among the explained ones gives no rows.
+    """
+    asked = lambda df: df if gameid is None else df.filter(F.col("gameid") == gameid)
+    attributions = tree_shap(spark, folder)
+    lines = waterfall(asked(attributions), "gameid", F.lit(attributions.select("base_value").first()[0]))
+    pre = ML.FittedModel.load(spark, win_forest(spark, folder)).pre
+    _, _, test = _date_split(spark, folder)
+    names = F.array(*[F.lit(c) for c in pre.features])
+    read = asked(test).select("gameid", F.explode(F.map_from_arrays(names, pre.values())).alias("feature", "feature_value"))
+    return lines.join(read, ["gameid", "feature"], "left").select("gameid", "line", "feature", "value", "feature_value")
+
+
+def player_forests(rows: DataFrame, targets: Sequence[str] = PLAYER_TARGETS, k: int = TOP_IMPORTANCES, forest: ML.ModelSpec = PLAYER_FOREST) -> DataFrame:
+    """The ``k`` most important features of one regression forest per target, fitted on all of ``rows`` that have the target."""
+    spark, features = rows.sparkSession, player_features(rows)
+    rows = rows.select(*targets, *[c for c in features if c not in targets]).persist()
+    pre = Preprocessor.fit(rows, features, drop_empty=False, scale=False)
+    fitted = run_parallel([lambda t=t: ML.fit_model(forest, rows, features, t, pre=pre) for t in targets])
+    rows.unpersist()
+    ranked = []
+    for target, m in zip(targets, fitted, strict=True):
+        by_size = sorted(zip(m.features, m.model_stage().featureImportances.toArray().tolist(), strict=True), key=lambda f: (-f[1], f[0]))
+        ranked += [(target, rank, c, share) for rank, (c, share) in enumerate(by_size[:k], start=1)]
+    return spark.createDataFrame(ranked, "target string, rank int, feature string, importance double")
+
+
+def player_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """What drives forests that predict points, rebounds and assists, learnt from all games before the split date."""
+    rows = catalog.player_dataset(spark, folder)
+    return player_forests(rows.filter(F.col("date") < F.lit(S.DEFAULT_SPLIT_DATE).cast("date")))
+
+
 def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 features by mean absolute stand-in attribution over test games."""
     return mean_abs_attribution(stand_in_attributions(catalog.win_matchups(spark, folder)))

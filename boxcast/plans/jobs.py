@@ -7,12 +7,14 @@ and return the written table.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxcast.operators import splits as S
 from boxcast.operators.correlation import correlated_drops
-from boxcast.operators.policies import history_features, prune_candidates, win_feature_status
+from boxcast.operators.policies import history_features, prune_candidates, report_features, score_column_status, win_feature_status
 from boxcast.operators.preprocess import Preprocessor, balanced_weights, empty_features, long_values
 from boxcast.plans import catalog, features, matchups, serving
 from boxcast.sources.outputs import publish
@@ -245,3 +247,18 @@ def balanced_weights_job(spark: SparkSession, folder: str) -> DataFrame:
 def win_feature_audit(spark: SparkSession, folder: str) -> DataFrame:
     wm = catalog.win_matchups(spark, folder)
     return spark.createDataFrame(win_feature_status(wm), "column string, status string")
+
+
+def score_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every score table column; warns of those that look like statistics of the played game."""
+    audited = score_column_status(catalog.score_matchups(spark, folder).columns)
+    suspicious = [c for c, status in audited if status == "suspicious"]
+    if suspicious:
+        warnings.warn(f"score table columns that may give away the result: {', '.join(suspicious)}", stacklevel=2)
+    return spark.createDataFrame(audited, "column string, status string")
+
+
+def win_report_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The win report's input: every numeric matchup column but the results, gaps filled with zero."""
+    games = catalog.win_matchups(spark, folder)
+    return games.select(*[F.col(f"`{c}`") for c in report_features(games)]).fillna(0)
