@@ -46,6 +46,6 @@ def write_table(df: DataFrame, path: str) -> None:
     if lower.endswith(".parquet"):
         df.write.mode("overwrite").parquet(path)
     elif lower.endswith(".csv"):
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     else:
         raise ValueError(f"unsupported table format: {path}")
