@@ -208,8 +208,9 @@ def without_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id",
     Columns that are called n_words or n_removed already are replaced.
     """
     found = find_repeats(documents, window, key, text).toDF("repeat_key", "repeat_ranges").hint("merge")
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.col(f"`{key}`").alias("key"), words(F.col(f"`{text}`")).alias("words"))
-    split = rows.join(found, F.col("key") == F.col("repeat_key"), "left")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.col(f"`{key}`").alias("key"))
+    # Words are split after the join, so only the texts are shuffled.
+    split = rows.join(found, F.col("key") == F.col("repeat_key"), "left").withColumn("words", words(F.col("document")[text]))
     gone = F.aggregate("repeat_ranges", F.lit(0), lambda total, r: total + r["end"] - r["start"])
     kept = F.when(F.col("repeat_ranges").isNull(), F.col("words")).otherwise(words_outside(F.col("words"), F.col("repeat_ranges")))
     others = [(F.array_join(kept, " ") if c == text else F.col("document")[c]).alias(c) for c in documents.columns if c not in ("n_words", "n_removed")]
