@@ -101,4 +101,4 @@ def rate_teams(games: DataFrame, penalty: float = PENALTY) -> DataFrame:
 
 def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's strength in each season, corrected for its opponents and for playing at home."""
-    return rate_teams(catalog.score_diff_matchups(spark, folder))
+    return rate_teams(catalog.games(spark, folder))

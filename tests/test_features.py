@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxcast.functions.labels import heuristic_home_win_probability
 from boxcast.operators.joins import pair_sides
-from boxcast.plans.features import add_opponent_stats, team_features
+from boxcast.plans.features import add_opponent_stats, extended_team_features, team_features
 
 STATS = "gameid long, date date, season int, team string, home string, away string, win int, pts long, fga long, fta long, oreb long, tov long, reb long, ast long, stl long, blk long"
 
@@ -85,3 +85,23 @@ def test_heuristic_probability(spark):
     assert math.isclose(got[1], 0.5)
     assert math.isclose(got[2], 0.95)
     assert math.isclose(got[3], 0.05)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rolling_columns_are_never_shuffled(spark):
+    """They are most of the table, so every shuffle has to come before them."""
+    for features in (team_features, extended_team_features):
+        games = spark.createDataFrame(_games(), STATS)
+        games = games.withColumns({c: F.lit(3) for c in ("fgm", "3pm", "plus_minus")})
+        above, found, _ = _plan(features(games)).partition("stddev_samp(")
+        assert found and "Exchange" not in above
+
+
+def test_pairing_shuffles_each_row_once(spark):
+    rows = [(1, "A", "A", "B", 1.0), (1, "B", "A", "B", None), (2, "A", "A", "B", 3.0), (2, "B", "B", "A", 4.0)]
+    paired = pair_sides(spark.createDataFrame(rows, "gameid long, team string, home string, away string, x double"), ["gameid", "home", "away"])
+    assert [tuple(r) for r in paired.collect()] == [(1, "A", "B", "A", 1.0, "B", None)]
+    assert _plan(paired).partition("Initial Plan")[0].count("Exchange") == 1
