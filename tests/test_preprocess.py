@@ -7,7 +7,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from boxcast.operators.preprocess import Preprocessor, train_medians
+from boxcast.operators.preprocess import Preprocessor, missing_values, train_medians
 
 
 def _frame(spark):
@@ -54,3 +54,10 @@ def test_moments_and_medians_equal_plain_ones(spark):
         assert math.isclose(pre.means[c], statistics.fmean(filled), rel_tol=1e-9)
         assert math.isclose(pre.scales[c], statistics.pstdev(filled), rel_tol=1e-6)
     assert train_medians(table.limit(0), ["one"]) == {"one": None}
+
+
+def test_missing_values_of_very_many_features(spark):
+    names = [f"x{i}" for i in range(1500)]
+    row = F.when(F.col("id") == 0, F.lit(None)).when(F.col("id") == 1, F.lit(float("nan"))).otherwise(F.lit(1.0))
+    table = spark.range(5).select(*[row.alias(c) for c in names])
+    assert table.agg(F.sum(missing_values(names))).first()[0] == 3000
