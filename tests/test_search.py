@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from boxcast.plans.serving import search_players
+from pyspark.sql import functions as F
+
+from boxcast.plans.serving import _required_trigrams, search_players
 
 # Made-up player names and searches for the test.
 NAMES = [
@@ -66,3 +68,18 @@ def test_score_table_keeps_games_whose_sides_disagree_on_the_date(spark):
     table = spark.createDataFrame(rows, "gameid long, date string, season int, team string, home string, away string, pts int, pts_roll_mean_3 double")
     (game,) = score_matchups(table).collect()
     assert (game["gameid"], game["date"], game["point_spread"]) == (1, None, 10)
+
+
+def test_accented_searches_use_the_index_and_unusual_letters_are_found(spark):
+    # Made-up names: the Kelvin sign, the long s and the dotless i match k, s and i when case is ignored.
+    names = ["Karl Stone", "Moſes Reed", "Karl Moupár", "Dıno Poe"]
+    texts = ["karl", "moses", "karl moupár", "KARL MOUPÁR", "dino"]
+    requests = [(i, t, None) for i, t in enumerate([*texts, *texts])]
+    found = search_players(
+        spark.createDataFrame(requests, "REQUEST_ID long, QUERY string, TEAM string"), spark.createDataFrame([("T", n) for n in names], "team string, player string")
+    )
+    want = [{names[0], names[2]}, {names[1]}, {names[2]}, {names[2]}, {names[3]}]
+    rows = found.collect()
+    assert [{r["player"] for r in rows if r["request_id"] == i} for i in range(len(requests))] == want * 2
+    grams = spark.createDataFrame([("karl moupár",)], "query string").select(_required_trigrams(F.col("query"))).first()[0]
+    assert set(grams) == {"kar", "arl", "rl ", "l m", " mo", "mou", "oup"}
