@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from boxcast.operators.joins import deal_rows
 from boxcast.plans.features import player_features
 from boxcast.plans.masters import BOX_STATS, THREE_POINT_RENAMES, player_master
 from boxcast.plans.players import player_dataset
@@ -33,3 +34,12 @@ def test_player_form_is_not_shuffled_again(spark):
     assert dataset.count() == 36
     above, found, below = dataset._jdf.queryExecution().executedPlan().toString().partition("stddev_samp(")
     assert found and "Exchange hashpartitioning" not in above and below.count("Exchange hashpartitioning(playerid") == 1
+
+
+def test_tasks_grow_with_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * cores).withColumn("playerid", F.col("id") % 1_000)
+    assert deal_rows(rows, "playerid").rdd.getNumPartitions() == cores
+    dealt = deal_rows(rows, "playerid", rows_per_task=20)
+    assert dealt.rdd.getNumPartitions() == 5 * cores and dealt.count() == 100 * cores
+    assert "REPARTITION_BY_NUM" in _master(spark)._jdf.queryExecution().executedPlan().toString()
