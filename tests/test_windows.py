@@ -46,6 +46,17 @@ def test_bounded_windows_match_plain_window(spark):
             assert (u is None and v is None) or abs(u - v) < 1e-9, (k, a[k], b[k])
 
 
+def test_whole_rows_are_ranked_and_shuffled_once(spark):
+    df = _frame(spark).withColumn("note", F.concat("team", F.lit("!")))
+    build = lambda w: rolling_columns(w, ["pts"], (3,))
+    got = with_history_windows(df, "team", build, reach=3, reads=["pts"])
+    want = with_history_windows(df, "team", build, reach=3)
+    assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    # The search for the last rows of each month stands only in the union's second part, and doesn't carry the note.
+    first, _, second = got._jdf.queryExecution().optimizedPlan().toString().partition("Union")[2].partition("Join Inner")
+    assert second and "row_number()" not in first and "row_number()" in second and "note#" not in second.partition("LogicalRDD")[0]
+
+
 def test_running_means_and_numbers_match_plain_window(spark):
     df = _frame(spark)
     got = with_running_number(with_running_means(df, "team", {"x_hist": "x"}), "team", "n")
