@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -95,26 +97,48 @@ def unpack(data: bytes, start: int = 0, end: int | None = None) -> np.ndarray:
     return (rest + low[first:last, None]).reshape(-1)[start - first * BLOCK : end - first * BLOCK]
 
 
+def _marks_after_words(model) -> str | None:
+    """ASCII marks that the tokenizer always cuts off the end of a word of ASCII letters.
+
+    None if it doesn't take such a word as one piece in lower case.
+    """
+    added = [token.content for token in model.get_added_tokens_decoder().values()]
+    if not model.normalizer or not model.pre_tokenizer or any(content.isalpha() for content in added):
+        return None
+    pieces = lambda text: [piece for piece, _ in model.pre_tokenizer.pre_tokenize_str(model.normalizer.normalize_str(text))]
+    if pieces(string.ascii_letters) != [string.ascii_lowercase * 2]:
+        return None
+    return "".join(mark for mark in string.punctuation if mark not in "".join(added) and pieces(f"a{mark}") == ["a", mark])
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(tokenizer: str):
     """Turns texts into the bytes of their ids, remembering the ids of each word.
 
     Words are split at blanks and line feeds, where the tokenizer splits too
-    and which it drops, so a text's ids are those of its words in a row.
+    and which it drops, so a text's ids are those of its words in a row. New
+    words of ASCII letters go straight to the tokenizer's model, which takes a
+    third of the time; marks after them are looked up on their own.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    model, known = Tokenizer.from_str(tokenizer), {"": b""}
+    whole, known = Tokenizer.from_str(tokenizer), {"": b""}
+    model, marks = whole.model, _marks_after_words(whole)
 
     def encode(texts: list[str | None]) -> list[bytes]:
         if len(known) > REMEMBERED:
             known.clear()
             known[""] = b""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        new = set().union(*split).difference(known)
+        stems = {} if marks is None else {word: stem for word in new if (stem := word.rstrip(marks)).isascii() and stem.isalpha()}
+        rest = list(new.difference(stems).union({word[len(stem) :] for word, stem in stems.items()}.difference(known)))
+        for word, found in zip(rest, whole.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, stem in stems.items():
+            ids = [token.id for token in model.tokenize(stem.lower())]
+            known[word] = struct.pack(f"<{len(ids)}I", *ids) + known[word[len(stem) :]]
         return [b"".join([known[word] for word in words]) for words in split]
 
     return encode

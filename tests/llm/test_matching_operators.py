@@ -15,7 +15,7 @@ from boxcast.llm.components import smallest_reachable
 from boxcast.llm.near_copies import dart_signatures, drop_near_copies, near_copy_classes
 from boxcast.llm.pieces import compile_model, encode_pieces, restores
 from boxcast.llm.repeats import without_repeats
-from boxcast.llm.tokens import pack, read_tokens, unpack, write_tokens
+from boxcast.llm.tokens import _encoder, _marks_after_words, pack, read_tokens, unpack, write_tokens
 from boxcast.llm.vectors import link_vectors
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -47,6 +47,21 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     assert [k for s in segments for k in s["keys"]] == list(range(5))
 
 
+def test_words_of_letters_skip_the_whole_tokenizer_and_keep_their_ids():
+    from tokenizers import Tokenizer, normalizers
+
+    model = Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("aBcdeTs'.,!#<|>-4é\u0301 \n", k=60)) for _ in range(300)] + ["It's the dogs', said HE'LL. <|endoftext|>. end<|endoftext|>"]
+    expected = [np.array(found.ids, "<u4").tobytes() for found in model.encode_batch(texts, add_special_tokens=False)]
+    assert _encoder(model.to_str())(texts) == expected
+    marks = _marks_after_words(model)
+    assert set(".,!'") <= set(marks) and not set("<|>") & set(marks)
+    # One that keeps capitals gets every word whole.
+    model.normalizer = normalizers.NFC()
+    assert _marks_after_words(model) is None
+
+
 def test_pieces_equal_the_reference_library_and_decode(spark):
     import sentencepiece
 
