@@ -57,6 +57,26 @@ def test_whole_rows_are_ranked_and_shuffled_once(spark):
     assert second and "row_number()" not in first and "row_number()" in second and "note#" not in second.partition("LogicalRDD")[0]
 
 
+def test_form_means_and_numbers_share_one_shuffle_of_whole_rows(spark):
+    df = _frame(spark).withColumns({"season": F.when(F.col("gameid") % 50 > 0, F.year("date")), "note": F.concat("team", F.lit("!"))})
+    build = lambda w: rolling_columns(w, ["pts"], (10,))
+    got = with_history_windows(df, "team", build, reach=10, reads=["pts"], means={"x_hist": "x"}, number=("n", "season"))
+    w = Window.partitionBy("team").orderBy(*time_order())
+    means = {"x_hist": F.avg("x").over(w.rowsBetween(Window.unboundedPreceding, -1))}
+    number = {"n": F.row_number().over(Window.partitionBy("team", "season").orderBy(*time_order()))}
+    want = df.withColumns({**build(w), **means, **number})
+    assert got.columns == want.columns
+    rounded = lambda table: sorted(str([round(v, 9) if isinstance(v, float) else v for v in row]) for row in table.collect())
+    assert rounded(got) == rounded(want)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = got.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # What stands before the union of rows and copies is the way of whole rows.
+    assert plan.partition("Union")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_running_means_and_numbers_match_plain_window(spark):
     df = _frame(spark)
     got = with_running_number(with_running_means(df, "team", {"x_hist": "x"}), "team", "n")
