@@ -29,6 +29,18 @@ def test_repeated_records_are_dropped_before_they_multiply_games(spark):
     assert found and "Aggregate" not in above
 
 
+def test_values_not_asked_for_tell_rows_apart_but_are_not_shuffled(spark):
+    # Made-up corrections of one game: rows differ in a value, or only in which of two values is missing.
+    stats = [(5.0, None), (None, 5.0), (5.0, 5.0), (5.0, None), (6.0, 5.0)]
+    box = spark.createDataFrame([(1, 1, "2020-01-01", "Al Poe", *s) for s in stats], "gameid long, playerid long, date string, player string, stl double, blk double")
+    box = box.withColumns({"team": F.lit("A"), "home": F.lit("A"), "away": F.lit("B"), "min": F.lit("20"), **{c: F.lit(1.0) for c in RAW_STATS if c not in box.columns}})
+    bio = spark.createDataFrame([], "PlayerName string, From int, To int, Pos string, Ht string, Wt double, BirthDate string, Colleges string")
+    few = player_master(box, bio, columns=["gameid", "playerid", "pts"])
+    assert few.columns == ["gameid", "playerid", "pts"] and few.count() == player_master(box, bio).count() == 4
+    dealt = few._jdf.queryExecution().optimizedPlan().toString().partition("RepartitionByExpression")[0]
+    assert "stl" not in dealt and "blk" not in dealt and "team" not in dealt
+
+
 def test_player_form_is_not_shuffled_again(spark):
     dataset = player_dataset(player_features(_master(spark)))
     assert dataset.count() == 36
