@@ -24,6 +24,16 @@ def test_fraction_split_takes_the_earliest_rows(spark):
     assert [r["split"] for r in got if r["gameid"] == 999] == ["test"]
 
 
+def test_earliest_rows_are_found_without_shuffling_the_others(spark):
+    df = _games(spark)
+    for n in (0, 1, 3, 4, 50, 51, 60):
+        early = S.mark_earliest(df, n, "early").filter("early").collect()
+        assert sorted(r["gameid"] for r in early) == [*range(50), 999][:n]
+    plan = S.mark_earliest(df, 4, "early")._jdf.queryExecution().executedPlan().toString()
+    # The day that holds the fourth row goes to one task; nothing is dealt by day.
+    assert plan.count("Exchange SinglePartition") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_chronological_position_is_a_permutation(spark):
     pos = S.chronological_position(_games(spark), "pos").orderBy("pos").collect()
     assert [r["pos"] for r in pos] == list(range(1, 52))
